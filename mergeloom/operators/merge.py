@@ -143,7 +143,11 @@ def merge_canonical(s1: DataFrame, s2: DataFrame, as_of: datetime) -> DataFrame:
 
     ``derived_fields`` is null here; :func:`mergeloom.operators.derive.with_derived_fields` fills it.
     """
-    m = match_sources(s1, s2)
+    return resolve_matched(match_sources(s1, s2), as_of)
+
+
+def resolve_matched(m: DataFrame, as_of: datetime) -> DataFrame:
+    """Apply every merge rule to the output of :func:`match_sources`."""
     return m.select(
         "source_1_ref", "source_2_ref", "canonical_id", "linkedin_id",
         resolve_identity().alias("identity"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mergeloom import DEFAULT_AS_OF
 from mergeloom.operators.derive import with_derived_fields
 from mergeloom.operators.export import export_view
-from mergeloom.operators.merge import merge_canonical
+from mergeloom.operators.merge import match_sources, resolve_matched
 from mergeloom.operators.normalize import stage_source_1, stage_source_2
 from mergeloom.session import ensure_utc
 from mergeloom.sources import feeds
@@ -65,9 +65,13 @@ class FeedSet:
     def staged2(self) -> DataFrame:
         return stage_source_2(self.records2, self.as_of)
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        return match_sources(self.staged1, self.staged2)
+
     @cached_property
     def canonical(self) -> DataFrame:
-        return merge_canonical(self.staged1, self.staged2, self.as_of)
+        return resolve_matched(self.matched, self.as_of)
 
     @cached_property
     def derived(self) -> DataFrame:
