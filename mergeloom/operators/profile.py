@@ -9,6 +9,9 @@ records and a shuffle of a few rows per path and task, whatever the record count
 Path rules: each key of a record is a path. An object value adds its keys as
 ``path.key``; an array whose first element is an object adds that element's keys as
 ``path[].key``. Descent stops below the fourth segment.
+
+Objects are expanded with the outer form of ``explode`` and an explicit filter: the plain
+form makes Spark add a size check that converts every object a second time.
 """
 
 from __future__ import annotations
@@ -39,7 +42,8 @@ def _children(rows: DataFrame) -> DataFrame:
     return (rows.filter(obj.isNotNull())
             .select("source", "record_ref", "ord_file", "ord_pos",
                     F.concat(F.col("path"), sep).alias("prefix"),
-                    F.explode(F.try_variant_get(obj, "$", "map<string,variant>")).alias("key", "value"))
+                    F.explode_outer(F.try_variant_get(obj, "$", "map<string,variant>")).alias("key", "value"))
+            .filter(F.col("key").isNotNull())
             .select("source", "record_ref", "ord_file", "ord_pos",
                     F.concat("prefix", "key").alias("path"), "value"))
 
@@ -54,7 +58,8 @@ def explode_json_paths(records: DataFrame) -> DataFrame:
     ``source, record_ref, ord_file, ord_pos, path, value (variant), json, kind``."""
     level = _describe(records.select(
         "source", "record_ref", "ord_file", "ord_pos",
-        F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("path", "value")))
+        F.explode_outer(F.try_variant_get("v", "$", "map<string,variant>")).alias("path", "value"))
+        .filter(F.col("path").isNotNull()))
     levels = [level]
     for _ in range(MAX_LEVELS - 1):
         level = _describe(_children(level))
@@ -209,8 +214,8 @@ def profile_summary(totals: DataFrame, paths_stats: DataFrame, issues: DataFrame
 
 def top_level_values(records: DataFrame) -> DataFrame:
     """One row per record and top-level field: ``source, path, value, json, kind``."""
-    return _describe(records.select("source", F.explode(F.try_variant_get("v", "$", "map<string,variant>"))
-                                    .alias("path", "value")))
+    return _describe(records.select("source", F.explode_outer(F.try_variant_get("v", "$", "map<string,variant>"))
+                                    .alias("path", "value")).filter(F.col("path").isNotNull()))
 
 
 def profile_cardinality(records: DataFrame) -> DataFrame:

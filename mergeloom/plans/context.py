@@ -13,7 +13,7 @@ from mergeloom.operators.derive import with_derived_fields
 from mergeloom.operators.export import export_view
 from mergeloom.operators.merge import match_sources, resolve_matched
 from mergeloom.operators.normalize import stage_source_1, stage_source_2
-from mergeloom.session import ensure_utc
+from mergeloom.session import TableStore, ensure_utc
 from mergeloom.sources import feeds
 
 
@@ -65,9 +65,22 @@ class FeedSet:
     def staged2(self) -> DataFrame:
         return stage_source_2(self.records2, self.as_of)
 
+    @cached_property
+    def store(self) -> TableStore:
+        return TableStore(self.spark)
+
+    @cached_property
+    def stored_staged1(self) -> DataFrame:
+        """Staged feed 1 written once, for plans that read it from several branches."""
+        return self.store.save(self.staged1, "stg_source_1")
+
+    @cached_property
+    def stored_staged2(self) -> DataFrame:
+        return self.store.save(self.staged2, "stg_source_2")
+
     @cached_property
     def matched(self) -> DataFrame:
-        return match_sources(self.staged1, self.staged2)
+        return match_sources(self.stored_staged1, self.stored_staged2)
 
     @cached_property
     def canonical(self) -> DataFrame:

@@ -97,9 +97,11 @@ def feed2_records(files: DataFrame, spread: int | None = 0) -> DataFrame:
     by their reference after the file parse (0 uses the shuffle partition count, None
     keeps the file's task).
     """
+    # the outer form keeps Spark from adding a size filter that would parse the file a second time
     records = (
         feed2_file_arrays(files)
-        .select("file_name", "delivered_at", F.posexplode("records").alias("record_index", "v"))
+        .select("file_name", "delivered_at", F.posexplode_outer("records").alias("record_index", "v"))
+        .filter(F.col("record_index").isNotNull())
         .withColumn("record_index", F.col("record_index").cast("bigint"))
         .withColumn("record_ref", F.concat(F.col("file_name"), F.lit("#"), F.col("record_index").cast("string")))
     )
