@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeloom import people
+from mergeloom.functions.cache import per_application
 from mergeloom.functions.dates import epoch, ts_literal
 from mergeloom.operators.normalize import CERTIFICATION, EDUCATION, ERROR, EXPERIENCE, IDENTITY_SOURCE, empty
 
@@ -175,8 +176,13 @@ def merge_canonical(s1: DataFrame, s2: DataFrame, as_of: datetime, hot_rows: int
 
 def resolve_matched(m: DataFrame, as_of: datetime) -> DataFrame:
     """Apply every merge rule to the output of :func:`match_sources`."""
-    return m.select(
-        "source_1_ref", "source_2_ref", "canonical_id", "linkedin_id",
+    return m.select(*_canonical_columns(as_of))
+
+
+@per_application
+def _canonical_columns(as_of: datetime) -> list[Column]:
+    return [
+        F.col("source_1_ref"), F.col("source_2_ref"), F.col("canonical_id"), F.col("linkedin_id"),
         resolve_identity().alias("identity"),
         concat_lineage("identity_sources", IDENTITY_SOURCE).alias("identity_sources"),
         resolve_location().alias("location"),
@@ -194,4 +200,4 @@ def resolve_matched(m: DataFrame, as_of: datetime) -> DataFrame:
             F.lit(None).cast("string").alias("sync_hash"),
         ).alias("sync_metadata"),
         concat_lineage("normalization_errors", ERROR).alias("normalization_errors"),
-    )
+    ]

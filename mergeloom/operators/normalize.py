@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mergeloom import people
 from mergeloom.functions import json as J
+from mergeloom.functions.cache import per_application
 from mergeloom.functions.dates import (
     instant_text, parse_instant, parse_month_year, ts_literal, utc_date,
 )
@@ -283,12 +284,11 @@ def signals_source_1(v: Column) -> Column:
 
 # ---------------------------------------------------------------- staging
 
-def stage_source_1(records: DataFrame) -> DataFrame:
-    """Feed 1 records (``record_ref, v``) to staged rows; records whose key is null are dropped."""
+@per_application
+def _staged_columns_1() -> list[Column]:
     v = F.col("v")
-    last_updated = last_updated_source_1(v)
-    rows = records.select(
-        "record_ref",
+    return [
+        F.col("record_ref"),
         key_source_1(v).alias("linkedin_id"),
         identity_source_1(v).alias("identity"),
         location_source_1(v).alias("location"),
@@ -300,18 +300,17 @@ def stage_source_1(records: DataFrame) -> DataFrame:
         signals_source_1(v).alias("computed_signals"),
         J.text(v, "id").alias("source_id"),
         F.lit(people.SOURCE_1).alias("source_system"),
-        last_updated.alias("last_updated"),
+        last_updated_source_1(v).alias("last_updated"),
         errors_source_1(v).alias("normalization_errors"),
-    )
-    rows = rows.withColumn("identity_sources", lineage(F.col("identity"), people.SOURCE_1, F.col("last_updated")))
-    return rows.filter(F.col("linkedin_id").isNotNull()).select("record_ref", *STAGED_COLUMNS)
+        lineage(F.col("identity"), people.SOURCE_1, F.col("last_updated")).alias("identity_sources"),
+    ]
 
 
-def stage_source_2(records: DataFrame, as_of: datetime) -> DataFrame:
-    """Feed 2 records (``record_ref, v``) to staged rows stamped with ``as_of``; null keys dropped."""
+@per_application
+def _staged_columns_2(as_of: datetime) -> list[Column]:
     v = F.col("v")
-    rows = records.select(
-        "record_ref",
+    return [
+        F.col("record_ref"),
         key_source_2(v).alias("linkedin_id"),
         identity_source_2(v).alias("identity"),
         location_source_2(v).alias("location"),
@@ -325,11 +324,26 @@ def stage_source_2(records: DataFrame, as_of: datetime) -> DataFrame:
         F.lit(people.SOURCE_2).alias("source_system"),
         ts_literal(as_of).alias("last_updated"),
         errors_source_2(v).alias("normalization_errors"),
-    )
-    rows = rows.withColumn("identity_sources", lineage(F.col("identity"), people.SOURCE_2, F.col("last_updated")))
+        lineage(F.col("identity"), people.SOURCE_2, F.col("last_updated")).alias("identity_sources"),
+    ]
+
+
+def _stage(records: DataFrame, columns: list[Column]) -> DataFrame:
+    # the lineage column refers to identity and last_updated, so it is added in a second projection
+    rows = records.select(*columns[:-1]).withColumn("identity_sources", columns[-1])
     return rows.filter(F.col("linkedin_id").isNotNull()).select("record_ref", *STAGED_COLUMNS)
 
 
+def stage_source_1(records: DataFrame) -> DataFrame:
+    """Feed 1 records (``record_ref, v``) to staged rows; records whose key is null are dropped."""
+    return _stage(records, _staged_columns_1())
+
+
+def stage_source_2(records: DataFrame, as_of: datetime) -> DataFrame:
+    """Feed 2 records (``record_ref, v``) to staged rows stamped with ``as_of``; null keys dropped."""
+    return _stage(records, _staged_columns_2(as_of))
+
+
 def flatten_structs(df: DataFrame, structs: list[str]) -> DataFrame:
     """Expand struct columns into ``struct_field`` columns, keeping column order."""
     cols = []
