@@ -31,15 +31,16 @@ def resolve_latest_non_null(updates: DataFrame, key: str = "profile_slug",
                  F.max_by(F.col("is_deleted"), order).alias("is_deleted")))
 
 
-def merge_with_feed3(merged: DataFrame, latest: DataFrame) -> DataFrame:
+def merge_with_feed3(merged: DataFrame, latest: DataFrame, merged_keys: DataFrame) -> DataFrame:
     """Merged feed 1/feed 2 rows (``matched`` columns) joined with one feed 3 row per slug.
 
-    Each merged row meets at most one feed 3 row, so a left join keeps the merged rows and
-    an anti join adds the feed 3 slugs that meet none; adaptive execution can split a hot
-    key on the left side of both joins."""
+    Each merged row meets at most one feed 3 row, so a left join keeps the merged rows
+    (adaptive execution splits a hot key on its left side) and an anti join against
+    ``merged_keys`` (the staged keys of both feeds, column ``linkedin_id``) adds the feed 3
+    slugs that meet none without building the merged rows a second time."""
     f3 = latest.select(*[F.col(c).alias("s3_" + c) for c in latest.columns])
     left = merged.join(f3, merged["linkedin_id"] == f3["s3_profile_slug"], "left")
-    only_3 = f3.join(merged.select("linkedin_id"), f3["s3_profile_slug"] == merged["linkedin_id"], "left_anti")
+    only_3 = f3.join(merged_keys, f3["s3_profile_slug"] == merged_keys["linkedin_id"], "left_anti")
     rows = left.unionByName(only_3, allowMissingColumns=True)
     has = {1: F.col("source_1_ref").isNotNull(), 2: F.col("source_2_ref").isNotNull(),
            3: F.col("s3_profile_slug").isNotNull()}

@@ -65,7 +65,7 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
         fs.records1, fs.records2, N.key_source_1(F.col("v")), N.key_source_2(F.col("v")))
     store = TableStore(spark)
     stored = store.save(rejects, "quarantine")
-    inputs = (feeds.feed1_parsed(fs.lines).filter(~F.col("is_blank"))
+    inputs = (fs.lines.filter(~F.col("line").rlike(feeds.BLANK_LINE))
               .agg(F.lit(people.SOURCE_1).alias("source_system"), F.count(F.lit(1)).alias("inputs"))
               .unionByName(fs.files.agg(F.lit(people.SOURCE_2).alias("source_system"),
                                         F.count(F.lit(1)).alias("inputs"))))
@@ -81,7 +81,8 @@ def resolve_latest_non_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_n_sources(spark: SparkSession, folder: str) -> DataFrame:
     fs = FeedSet(spark, folder)
-    return feed3.merge_with_feed3(fs.matched, feed3.resolve_latest_non_null(fs.feed3))
+    keys = fs.stored_staged1.select("linkedin_id").unionByName(fs.stored_staged2.select("linkedin_id"))
+    return feed3.merge_with_feed3(fs.matched, feed3.resolve_latest_non_null(fs.feed3), keys)
 
 
 def identity_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mergeloom import people
 from mergeloom.functions import json as J
 from mergeloom.functions.text import collapse_whitespace, strip_whitespace
-from mergeloom.operators import audit, derive, normalize as N
+from mergeloom.operators import audit, derive, merge_stats, normalize as N
 from mergeloom.operators.export import EXPORT_COLUMNS, last_modified as last_modified_of
 from mergeloom.operators.merge import CANONICAL_COLUMNS, CANONICAL_STRUCTS
 from mergeloom.plans.context import FeedSet
@@ -340,27 +340,32 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
         audit.validate_source(fs.records2, people.SOURCE_2, "linkedin_id", "name", "experience"))
 
 
+def _key_groups(fs: FeedSet) -> DataFrame:
+    v = F.col("v")
+    return merge_stats.key_groups(
+        merge_stats.record_keys(fs.records1, N.key_source_1(v), N.errors_source_1(v)),
+        merge_stats.record_keys(fs.records2, N.key_source_2(v), N.errors_source_2(v)))
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per layer; fails while running when feed 2 holds no records."""
-    fs = FeedSet(spark, folder)
-    raw2 = audit.require_records(audit.layer_count(fs.records2, "raw_source_2"), "row_count",
-                                 "feed 2 holds no records: load it before merging")
-    return (audit.layer_count(fs.records1, "raw_source_1").unionByName(raw2)
-            .unionByName(audit.layer_count(fs.staged1, "stg_source_1"))
-            .unionByName(audit.layer_count(fs.staged2, "stg_source_2"))
-            .unionByName(audit.layer_count(fs.canonical, "people_canonical")))
+    """Rows per layer; fails while running when feed 2 holds no records. The canonical count
+    follows from per-key counts, without building the merged rows."""
+    counts = merge_stats.layer_counts(_key_groups(FeedSet(spark, folder)))
+    feed2 = F.col("layer") == "raw_source_2"
+    return counts.withColumn("row_count", F.when(feed2 & (F.col("row_count") == 0), F.raise_error(
+        F.lit("feed 2 holds no records: load it before merging")).cast("bigint")).otherwise(F.col("row_count")))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.duplicate_keys(FeedSet(spark, folder).canonical)
+    return merge_stats.duplicate_keys(_key_groups(FeedSet(spark, folder)))
 
 
 def provenance_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.provenance_distribution(FeedSet(spark, folder).canonical)
+    return merge_stats.provenance_distribution(_key_groups(FeedSet(spark, folder)))
 
 
 def error_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.error_count_histogram(FeedSet(spark, folder).canonical)
+    return merge_stats.error_count_histogram(_key_groups(FeedSet(spark, folder)))
 
 
 def rows_with_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +373,7 @@ def rows_with_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.error_distribution(FeedSet(spark, folder).canonical)
+    return merge_stats.error_distribution(_key_groups(FeedSet(spark, folder)))
 
 
 def key_overlap(spark: SparkSession, folder: str) -> DataFrame:
