@@ -203,7 +203,7 @@ def experience_entry(e: Column, source_system: str = people.SOURCE_2) -> Column:
     company_id = J.string(e, "company_id")
     title = J.string(e, "title")
     return F.struct(
-        md5_of(F.coalesce(company_id, company), title, start_raw).alias("experience_id"),
+        md5_of(F.coalesce(company_id, company), title, J.text(e, "start_date")).alias("experience_id"),
         company.alias("company_name"),
         company_id.alias("company_linkedin_id"),
         title.alias("title"),

@@ -10,8 +10,9 @@ Path rules: each key of a record is a path. An object value adds its keys as
 ``path.key``; an array whose first element is an object adds that element's keys as
 ``path[].key``. Descent stops below the fourth segment.
 
-Objects are expanded with the outer form of ``explode`` and an explicit filter: the plain
-form makes Spark add a size check that converts every object a second time.
+Paths are built per record with higher-order functions and exploded once; the outer
+form of ``explode`` with an explicit filter keeps Spark from adding a size check that
+would build the path array a second time.
 """
 
 from __future__ import annotations
@@ -34,18 +35,23 @@ def json_kind(text: Column) -> Column:
             .when(text.rlike("[.eE]"), "float").otherwise("int"))
 
 
-def _children(rows: DataFrame) -> DataFrame:
-    """Paths one level below ``rows``: keys of object values, or of the first element of arrays of objects."""
-    obj = (F.when(F.col("kind") == "dict", F.col("value"))
-           .when((F.col("kind") == "list") & F.col("json").startswith("[{"), F.try_variant_get("value", "$[0]", "variant")))
-    sep = F.when(F.col("kind") == "dict", F.lit(".")).otherwise(F.lit("[]."))
-    return (rows.filter(obj.isNotNull())
-            .select("source", "record_ref", "ord_file", "ord_pos",
-                    F.concat(F.col("path"), sep).alias("prefix"),
-                    F.explode_outer(F.try_variant_get(obj, "$", "map<string,variant>")).alias("key", "value"))
-            .filter(F.col("key").isNotNull())
-            .select("source", "record_ref", "ord_file", "ord_pos",
-                    F.concat("prefix", "key").alias("path"), "value"))
+PATH = "struct<path:string,value:variant>"
+
+
+def _as_object(value: Column) -> Column:
+    """An object's fields as ``map<string,variant>``; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def _children(p: Column) -> Column:
+    """Paths one level below path entry ``p``: the keys of an object value as ``path.key``, or of
+    the first element of an array when that element is an object, as ``path[].key``."""
+    own = _as_object(p["value"])
+    child = F.coalesce(own, F.try_variant_get(p["value"], "$[0]", "map<string,variant>"))
+    sep = F.when(own.isNotNull(), F.lit(".")).otherwise(F.lit("[]."))
+    return F.transform(F.coalesce(F.map_entries(child), F.array().cast("array<struct<key:string,value:variant>>")),
+                       lambda c: F.struct(F.concat(p["path"], sep, c["key"]).alias("path"),
+                                          c["value"].alias("value")))
 
 
 def _describe(rows: DataFrame) -> DataFrame:
@@ -55,19 +61,22 @@ def _describe(rows: DataFrame) -> DataFrame:
 
 def explode_json_paths(records: DataFrame) -> DataFrame:
     """Records (``source, record_ref, ord_file, ord_pos, v``) to path rows:
-    ``source, record_ref, ord_file, ord_pos, path, value (variant), json, kind``."""
-    level = _describe(records.select(
-        "source", "record_ref", "ord_file", "ord_pos",
-        F.explode_outer(F.try_variant_get("v", "$", "map<string,variant>")).alias("path", "value"))
-        .filter(F.col("path").isNotNull()))
-    levels = [level]
-    for _ in range(MAX_LEVELS - 1):
-        level = _describe(_children(level))
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    ``source, record_ref, ord_file, ord_pos, path, value (variant), json, kind``.
+
+    Each level of paths is an array column computed from the previous level in its own
+    projection, so every level is built once per record; one explode then emits them all."""
+    keep = ["source", "record_ref", "ord_file", "ord_pos"]
+    top = F.transform(F.coalesce(F.map_entries(_as_object(F.col("v"))),
+                                 F.array().cast("array<struct<key:string,value:variant>>")),
+                      lambda e: F.struct(e["key"].alias("path"), e["value"].alias("value")))
+    levels = ["l1"]
+    rows = records.select(*keep, top.alias("l1"))
+    for depth in range(2, MAX_LEVELS + 1):
+        name = f"l{depth}"
+        rows = rows.select(*keep, *levels, F.flatten(F.transform(levels[-1], _children)).alias(name))
+        levels.append(name)
+    exploded = rows.select(*keep, F.explode_outer(F.concat(*levels)).alias("p")).filter(F.col("p").isNotNull())
+    return _describe(exploded.select(*keep, F.col("p.path").alias("path"), F.col("p.value").alias("value")))
 
 
 def _is_empty(json: Column) -> Column:

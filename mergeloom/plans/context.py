@@ -35,11 +35,11 @@ class FeedSet:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table("feed1_lines")
+        return feeds.spread_small_input(self.table("feed1_lines"), "line_id")
 
     @cached_property
     def files(self) -> DataFrame:
-        return self.table("feed2_files")
+        return feeds.spread_small_input(self.table("feed2_files"), "file_name")
 
     @cached_property
     def feed3(self) -> DataFrame:

@@ -93,6 +93,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, files: DataFrame, as_of:
 def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The verification checks (``check, item, value``) of a full run over the feed tables in ``folder``."""
     folder = folder.rstrip("/")
-    checks, _ = run_pipeline(spark, spark.read.parquet(f"{folder}/feed1_lines.parquet"),
-                             spark.read.parquet(f"{folder}/feed2_files.parquet"))
+    lines = feeds.spread_small_input(spark.read.parquet(f"{folder}/feed1_lines.parquet"), "line_id")
+    files = feeds.spread_small_input(spark.read.parquet(f"{folder}/feed2_files.parquet"), "file_name")
+    checks, _ = run_pipeline(spark, lines, files)
     return checks

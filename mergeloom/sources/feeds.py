@@ -27,6 +27,17 @@ class BadRecordBudgetExceeded(RuntimeError):
     """More lines failed to parse than the read allows."""
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a batch input over the session's cores when it has fewer splits than cores.
+
+    A small table in one file is one split, so its parse would run in one task; a large
+    input already has many splits and is returned unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def _first_char(c: str) -> Column:
     return F.regexp_extract(F.col(c), r"^[ \t\n\r]*(.)", 1)
 
