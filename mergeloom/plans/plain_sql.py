@@ -24,7 +24,7 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql() -> dict[str, str]:
+def plain_sql() -> dict[str, str]:
     """Job name to its complete SQL text."""
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):

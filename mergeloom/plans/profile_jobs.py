@@ -1,4 +1,4 @@
-"""Profiling jobs over both raw feeds, and over the reference samples of them."""
+"""Profiling jobs over both raw feeds, and over samples of them."""
 
 from __future__ import annotations
 
