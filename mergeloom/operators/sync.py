@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from mergeloom import people
 
+GROUPS = "array<struct<dimension:string,value:string>>"
+CURRENT_MARKER = "_current"
+
 
 def snapshot_diff(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Added, removed and changed documents (``doc_id, change_type, previous_hash, current_rows``).
 
     A document is changed when it is in both and none of its current rows carries the
-    previous hash. Current rows are joined to the previous document (one per id) and
-    aggregated per id, so a document with many rows is combined inside each task."""
+    previous hash. The export is read once: each row is matched to the previous document on
+    (doc_id, sync_hash), which spreads a document with many rows over many tasks, then rows
+    are counted per document (a partial aggregate) and the one row per document meets the
+    previous documents in a full outer join."""
     prev = previous.select("doc_id", F.col("sync_hash").alias("previous_hash"))
-    per_doc = (current.select("doc_id", "sync_hash").join(prev, "doc_id", "left")
-               .groupBy("doc_id")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("current_rows"),
-                    F.max("previous_hash").alias("previous_hash"),
-                    F.max((F.col("sync_hash") == F.col("previous_hash")).cast("int")).alias("same")))
-    seen = (per_doc.filter(F.col("previous_hash").isNull() | (F.coalesce(F.col("same"), F.lit(0)) == 0))
-            .select("doc_id",
-                    F.when(F.col("previous_hash").isNull(), F.lit("added")).otherwise(F.lit("changed"))
-                    .alias("change_type"),
-                    "previous_hash", "current_rows"))
-    removed = (prev.join(current.select("doc_id"), "doc_id", "left_anti")
-               .select("doc_id", F.lit("removed").alias("change_type"), "previous_hash",
-                       F.lit(0).cast("bigint").alias("current_rows")))
-    return seen.unionByName(removed)
+    tagged = current.select("doc_id", "sync_hash").join(
+        previous.select("doc_id", "sync_hash", F.lit(1).alias("hit")), ["doc_id", "sync_hash"], "left")
+    per_doc = tagged.groupBy("doc_id").agg(F.count(F.lit(1)).cast("bigint").alias("current_rows"),
+                                           F.max("hit").alias("same"))
+    both = per_doc.join(prev, "doc_id", "full_outer").withColumn(
+        "current_rows", F.coalesce(F.col("current_rows"), F.lit(0)).cast("bigint"))
+    change = (F.when(F.col("previous_hash").isNull(), F.lit("added"))
+              .when(F.col("current_rows") == 0, F.lit("removed"))
+              .when(F.col("same").isNull(), F.lit("changed")))
+    return both.select("doc_id", change.alias("change_type"), "previous_hash", "current_rows").filter(
+        F.col("change_type").isNotNull())
 
 
 def quality_gate(export: DataFrame, previous: DataFrame, known_categories: list[str] = people.KNOWN_CATEGORIES,
@@ -62,27 +64,39 @@ def quality_gate(export: DataFrame, previous: DataFrame, known_categories: list[
 
 
 def triage_record_loss(export: DataFrame, previous: DataFrame) -> DataFrame:
-    """Previously synced documents missing from the export: overall, by country and by source feed."""
-    current_ids = export.select("doc_id").distinct()
-    flagged = (previous.join(current_ids.withColumn("present", F.lit(True)), "doc_id", "left")
-               .withColumn("vanished", F.col("present").isNull()))
+    """Previously synced documents missing from the export: overall, by country and by source feed.
+
+    The export's distinct ids meet the previous documents in one full outer join (one row
+    per id on each side); every previous document is counted in its groups and the current
+    ids in a marker group, all in one aggregate whose result has one row per group."""
+    current_ids = export.select("doc_id").distinct().withColumn("current", F.lit(True))
+    prev = previous.select("doc_id", "location_country", "source_systems", F.lit(True).alias("previous"))
+    joined = current_ids.join(prev, "doc_id", "full_outer")
+    in_prev = F.coalesce(F.col("previous"), F.lit(False))
+    in_cur = F.coalesce(F.col("current"), F.lit(False))
     groups = F.array(
         F.struct(F.lit("all").alias("dimension"), F.lit("").alias("value")),
         F.struct(F.lit("country").alias("dimension"), F.coalesce(F.col("location_country"), F.lit("")).alias("value")),
     )
     by_source = F.transform(F.coalesce(F.col("source_systems"), F.array().cast("array<string>")),
                             lambda s: F.struct(F.lit("source").alias("dimension"), s.alias("value")))
-    exploded = flagged.select("vanished", F.explode(F.concat(groups, by_source)).alias("g"))
-    counts = (exploded.groupBy(F.col("g.dimension").alias("dimension"), F.col("g.value").alias("value"))
-              .agg(F.count(F.lit(1)).cast("bigint").alias("previous"),
-                   F.count_if("vanished").cast("bigint").alias("vanished")))
-    change = current_ids.agg(F.count(F.lit(1)).alias("current_docs")).crossJoin(
-        previous.agg(F.count(F.lit(1)).alias("previous_docs")))
-    pct = F.when(F.col("previous_docs") > 0,
-                 (F.col("current_docs") - F.col("previous_docs")) / F.col("previous_docs") * 100)
-    return counts.crossJoin(change.select(pct.cast("double").alias("pct_change"))).select(
-        "dimension", "value", "previous", "vanished",
-        (F.col("vanished") / F.col("previous")).cast("double").alias("vanished_share"), "pct_change")
+    marker = F.array(F.struct(F.lit(CURRENT_MARKER).alias("dimension"), F.lit("").alias("value")))
+    member = F.concat(F.when(in_prev, F.concat(groups, by_source)).otherwise(F.array().cast(GROUPS)),
+                      F.when(in_cur, marker).otherwise(F.array().cast(GROUPS)))
+    counts = (joined.select(in_prev.alias("p"), in_cur.alias("c"), F.explode(member).alias("g"))
+              .groupBy(F.col("g.dimension").alias("dimension"), F.col("g.value").alias("value"))
+              .agg(F.count_if("p").cast("bigint").alias("previous"),
+                   F.count_if(F.col("p") & ~F.col("c")).cast("bigint").alias("vanished"),
+                   F.count_if("c").cast("bigint").alias("current")))
+    # one partition over the per-group counts: a few hundred rows (countries and feeds)
+    everything = Window.partitionBy()
+    current_docs = F.max(F.when(F.col("dimension") == CURRENT_MARKER, F.col("current"))).over(everything)
+    previous_docs = F.max(F.when(F.col("dimension") == "all", F.col("previous"))).over(everything)
+    pct = F.when(previous_docs > 0, (F.coalesce(current_docs, F.lit(0)) - previous_docs) / previous_docs * 100)
+    return (counts.withColumn("pct_change", pct.cast("double"))
+            .filter(F.col("dimension") != CURRENT_MARKER)
+            .select("dimension", "value", "previous", "vanished",
+                    (F.col("vanished") / F.col("previous")).cast("double").alias("vanished_share"), "pct_change"))
 
 
 def changed_rows(export: DataFrame, previous: DataFrame) -> DataFrame:
