@@ -86,3 +86,13 @@ def identity_components(edges: DataFrame, nodes: DataFrame, checkpoint, max_roun
         raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select("slug", F.col("label").alias("component_id"), "component_size")
+
+
+def slug_renames(pairs: DataFrame, old_suffix: str = "-old") -> DataFrame:
+    """Renamed people: each slug ending in ``old_suffix`` with every other slug that carries one of
+    its member ids (``old_slug, new_slug, member``). ``pairs`` holds distinct ``slug, member``."""
+    old = pairs.filter(F.col("slug").endswith(old_suffix) & F.col("member").isNotNull()).select(
+        F.col("slug").alias("old_slug"), "member")
+    new = pairs.filter(~F.col("slug").endswith(old_suffix) & F.col("member").isNotNull()).select(
+        F.col("slug").alias("new_slug"), "member")
+    return old.join(new, "member").select("old_slug", "new_slug", "member").distinct()

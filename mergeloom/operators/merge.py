@@ -201,3 +201,25 @@ def _canonical_columns(as_of: datetime) -> list[Column]:
         ).alias("sync_metadata"),
         concat_lineage("normalization_errors", ERROR).alias("normalization_errors"),
     ]
+
+
+#: Fields compared by :func:`field_disagreement`: (name, feed 1 value, feed 2 value).
+COMPARED_FIELDS = [
+    ("full_name", "identity", "full_name"), ("headline", "identity", "headline"), ("about", "identity", "about"),
+    ("location_display", "location", "display_string"), ("locality", "location", "locality"),
+    ("connections", "social_metrics", "connections"), ("followers", "social_metrics", "followers"),
+]
+
+
+def field_disagreement(matched: DataFrame) -> DataFrame:
+    """For people found in both feeds: per field, pairs where both feeds give a value, pairs where
+    the values differ, and the share that differ (``field, compared, differing, share``)."""
+    pairs = matched.filter(F.col("source_1_ref").isNotNull() & F.col("source_2_ref").isNotNull())
+    entries = F.array(*[F.struct(
+        F.lit(name).alias("field"),
+        (_s1(struct, f).isNotNull() & _s2(struct, f).isNotNull()).alias("compared"),
+        (_s1(struct, f) != _s2(struct, f)).alias("differ")) for name, struct, f in COMPARED_FIELDS])
+    per_field = pairs.select(F.inline(entries)).groupBy("field").agg(
+        F.count_if("compared").cast("bigint").alias("compared"),
+        F.count_if(F.col("compared") & F.col("differ")).cast("bigint").alias("differing"))
+    return per_field.withColumn("share", F.when(F.col("compared") > 0, F.col("differing") / F.col("compared")))

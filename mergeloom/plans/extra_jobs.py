@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mergeloom import people
 from mergeloom.functions import json as J
 from mergeloom.functions.dates import utc_date
-from mergeloom.operators import derive, feed3, quality, reports, sync
+from mergeloom.operators import derive, feed3, merge, quality, reports, sync
 from mergeloom.operators import normalize as N
 from mergeloom.operators.export import EXPORT_COLUMNS
 from mergeloom.plans.context import FeedSet
@@ -88,6 +88,15 @@ def merge_n_sources(spark: SparkSession, folder: str) -> DataFrame:
 def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """Slugs linked transitively through shared member ids across the three feeds."""
     fs = FeedSet(spark, folder)
+    store = TableStore(spark)
+    pairs = store.save(_identity_pairs(fs), "identity_pairs")
+    edges = pairs.filter(F.col("member").isNotNull())
+    rounds = iter(range(1_000_000))
+    return feed3.identity_components(edges, pairs.select("slug"),
+                                     lambda df: store.save(df, f"identity_labels_{next(rounds)}"))
+
+
+def _identity_pairs(fs: FeedSet) -> DataFrame:
     v = F.col("v")
     num = r"^[0-9]+$"
 
@@ -98,13 +107,17 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     s2 = fs.records2.select(J.string(v, "linkedin_id").alias("slug"),
                             member(J.string(v, "linkedin_num_id")).alias("member"))
     s3 = fs.feed3.select(F.col("profile_slug").alias("slug"), F.col("member_num_id").cast("decimal(38,0)").alias("member"))
-    pairs = s1.unionByName(s2).unionByName(s3).filter(F.col("slug").isNotNull() & (F.col("slug") != ""))
-    store = TableStore(spark)
-    pairs = store.save(pairs.distinct(), "identity_pairs")
-    edges = pairs.filter(F.col("member").isNotNull())
-    rounds = iter(range(1_000_000))
-    return feed3.identity_components(edges, pairs.select("slug"),
-                                     lambda df: store.save(df, f"identity_labels_{next(rounds)}"))
+    return s1.unionByName(s2).unionByName(s3).filter(F.col("slug").isNotNull() & (F.col("slug") != "")).distinct()
+
+
+def slug_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Slugs ending in -old paired with the current slugs that share their member id, across all feeds."""
+    return feed3.slug_renames(_identity_pairs(FeedSet(spark, folder)))
+
+
+def field_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the two feeds disagree on each field for people found in both."""
+    return merge.field_disagreement(FeedSet(spark, folder).matched)
 
 
 # ---------------------------------------------------------------- sync with the serving store
