@@ -60,14 +60,37 @@ def profile_freshness(staged: DataFrame, as_of: datetime) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def delivery_report(file_counts: DataFrame) -> DataFrame:
+def earlier_maximum(rows: DataFrame, order: str, value: str, buckets: int) -> DataFrame:
+    """Per distinct ``order`` value, the maximum ``value`` over rows with a strictly smaller ``order``.
+
+    A distributed prefix scan: quantile bounds of ``order`` (``buckets`` - 1 values from a
+    bounded sketch) split the rows into buckets; each bucket's running maximum is a window
+    over that bucket alone, and the maxima of all earlier buckets come from one row per
+    bucket. Returns ``order, earlier_max``."""
+    per_key = rows.groupBy(order).agg(F.max(value).alias("key_max"))
+    micros = F.unix_micros(F.col(order))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = per_key.agg(F.percentile_approx(micros, probs, 10_000).alias("b")).first()["b"] if probs else []
+    bounds = sorted(set(bounds or []))
+    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>"), lambda b: b < micros)) \
+        if bounds else F.lit(0)
+    keyed = per_key.withColumn("bucket", bucket)
+    bucket_max = keyed.groupBy("bucket").agg(F.max("key_max").alias("bucket_max"))
+    # one row per bucket: the window and the broadcast are bounded by ``buckets``
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = bucket_max.select("bucket", F.max("bucket_max").over(before).alias("prior_max"))
+    within = Window.partitionBy("bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    running = keyed.withColumn("running", F.max("key_max").over(within))
+    return running.join(F.broadcast(prior), "bucket").select(
+        order, F.greatest(F.col("prior_max"), F.col("running")).alias("earlier_max"))
+
+
+def delivery_report(file_counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per UTC delivery date: files, broken files, records and files that arrived out of name order.
 
-    A file is out of order when an earlier delivery had a larger name. The running maximum
-    is taken over per-timestamp maxima (one row per delivery time, file metadata only)."""
-    per_time = file_counts.groupBy("delivered_at").agg(F.max("file_name").alias("max_name"))
-    before = Window.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_time.select("delivered_at", F.max("max_name").over(before).alias("earlier_max"))
+    A file is out of order when a strictly earlier delivery had a larger name."""
+    buckets = buckets or file_counts.sparkSession.sparkContext.defaultParallelism
+    earlier = earlier_maximum(file_counts, "delivered_at", "file_name", buckets)
     flagged = file_counts.join(earlier, "delivered_at").withColumn(
         "late", F.coalesce(F.col("file_name") < F.col("earlier_max"), F.lit(False)))
     return flagged.groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(

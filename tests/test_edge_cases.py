@@ -190,3 +190,23 @@ def test_type_inconsistency(spark):
                 .filter(F.col("path") == "end_year").collect()}
     assert "TYPE_INCONSISTENCY" in issues([{"end_year": 2022}, {"end_year": "2022-05"}])
     assert "TYPE_INCONSISTENCY" not in issues([{"end_year": 2022}, {"end_year": "2022-05"}, {"end_year": None}])
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_out_of_order_deliveries(spark, buckets):
+    import random
+    from datetime import datetime, timedelta
+
+    from mergeloom.operators.reports import delivery_report
+    rnd = random.Random(7)
+    # made-up delivery metadata: repeated delivery times and names out of order
+    rows = [(f"f{rnd.randint(0, 99):03d}-{i}", datetime(2025, 1, 1) + timedelta(hours=rnd.randint(0, 60)),
+             rnd.choice([None, 0, 4]), False) for i in range(120)]
+    df = spark.createDataFrame(rows, "file_name string, delivered_at timestamp, loaded_rows bigint, failed boolean")
+    want = {}
+    for f, t, n, _ in rows:
+        late = any(t2 < t and f2 > f for f2, t2, _, _ in rows)
+        files, recs, lates = want.get(t.date(), (0, 0, 0))
+        want[t.date()] = (files + 1, recs + (n or 0), lates + late)
+    got = {r.delivery_date: (r.files, r.records, r.out_of_order) for r in delivery_report(df, buckets).collect()}
+    assert got == want
