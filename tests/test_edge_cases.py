@@ -210,3 +210,15 @@ def test_out_of_order_deliveries(spark, buckets):
         want[t.date()] = (files + 1, recs + (n or 0), lates + late)
     got = {r.delivery_date: (r.files, r.records, r.out_of_order) for r in delivery_report(df, buckets).collect()}
     assert got == want
+
+
+def test_head_lines_across_files(spark):
+    from mergeloom.sources.sampling import head_lines
+    # made-up line table: three files of 3, 1 and 4 lines, listed out of order
+    rows = [(i, name, no, "{}") for i, (name, no) in enumerate(
+        [("b", 1), ("a", 2), ("c", 4), ("a", 1), ("c", 1), ("a", 3), ("c", 2), ("c", 3)])]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
+    for n in (1, 3, 4, 5, 8, 20):
+        got = sorted((r.file_name, r.line_no) for r in head_lines(df, n).collect())
+        want = sorted((f, no) for _, f, no, _ in rows)[:n]
+        assert got == want
