@@ -13,7 +13,7 @@ from mergeloom.operators.derive import with_derived_fields
 from mergeloom.operators.export import export_view
 from mergeloom.operators.merge import match_sources, resolve_matched
 from mergeloom.operators.normalize import stage_source_1, stage_source_2
-from mergeloom.session import TableStore, ensure_utc
+from mergeloom.session import TableStore, prepare_session
 from mergeloom.sources import feeds
 
 
@@ -25,7 +25,7 @@ class FeedSet:
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF):
-        ensure_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.as_of = as_of

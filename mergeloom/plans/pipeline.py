@@ -20,7 +20,7 @@ from mergeloom.operators.derive import with_derived_fields
 from mergeloom.operators.export import export_view
 from mergeloom.operators.merge import merge_canonical
 from mergeloom.operators.normalize import stage_source_1, stage_source_2
-from mergeloom.session import TableStore, ensure_utc
+from mergeloom.session import TableStore, prepare_session
 from mergeloom.sources import feeds
 
 
@@ -44,7 +44,7 @@ def _observe_validation(records: DataFrame, name: str, key: str, person: str, ex
 def run_pipeline(spark: SparkSession, lines: DataFrame, files: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                  store: TableStore | None = None, max_bad_lines: int = 1000) -> tuple[DataFrame, dict]:
     """Run every step over raw feed 1 lines and feed 2 files; return the checks and the stored layers."""
-    ensure_utc(spark)
+    prepare_session(spark)
     store = store or TableStore(spark)
 
     records2, obs2 = _observe_validation(feeds.feed2_records(files), "validate_source_2", "linkedin_id", "name",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: Settings the jobs rely on: UTC timestamps, adaptive execution with skew splitting.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,10 +35,16 @@ def build_session(master: str = "local[*]", app_name: str = "mergeloom", **conf:
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Dates are derived from UTC instants; pin the session zone so results never depend on the host."""
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the session settings the feed rules depend on.
+
+    Dates are derived from UTC instants, so the session zone is UTC whatever the host's.
+    A JSON object that repeats a key keeps the last value, as common JSON readers do,
+    instead of failing the whole record."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_folder(spark: SparkSession) -> str:
