@@ -31,16 +31,6 @@ def validate_source(records: DataFrame, source: str, key: str, name: str, experi
     )
 
 
-def require_records(counts: DataFrame, column: str, message: str) -> DataFrame:
-    """Fail the job when ``column`` is 0 (checked while the job runs, not on the driver)."""
-    return counts.withColumn(column, F.when(F.col(column) > 0, F.col(column))
-                             .otherwise(F.raise_error(F.lit(message)).cast("bigint")))
-
-
-def layer_count(df: DataFrame, layer: str) -> DataFrame:
-    return df.agg(F.lit(layer).alias("layer"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-
-
 def repeated_keys(canonical: DataFrame, key: str = "linkedin_id") -> DataFrame:
     """Every key that occurs in more than one row, with its row count."""
     return (canonical.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

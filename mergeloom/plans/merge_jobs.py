@@ -22,7 +22,6 @@ from mergeloom.plans.context import FeedSet
 from mergeloom.session import TableStore
 from mergeloom.sources import feeds
 
-STAGED_OUT = ["linkedin_id", *N.STAGED_COLUMNS[1:]]
 REFS = ["source_1_ref", "source_2_ref"]
 
 
