@@ -31,7 +31,10 @@ class FeedSet:
         self.as_of = as_of
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read
+        if name in feeds.RAW_SCHEMAS:
+            reader = reader.schema(feeds.RAW_SCHEMAS[name])
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -93,7 +93,10 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, files: DataFrame, as_of:
 def run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The verification checks (``check, item, value``) of a full run over the feed tables in ``folder``."""
     folder = folder.rstrip("/")
-    lines = feeds.spread_small_input(spark.read.parquet(f"{folder}/feed1_lines.parquet"), "line_id")
-    files = feeds.spread_small_input(spark.read.parquet(f"{folder}/feed2_files.parquet"), "file_name")
+    read = spark.read
+    lines = read.schema(feeds.RAW_SCHEMAS["feed1_lines"]).parquet(f"{folder}/feed1_lines.parquet")
+    files = read.schema(feeds.RAW_SCHEMAS["feed2_files"]).parquet(f"{folder}/feed2_files.parquet")
+    lines = feeds.spread_small_input(lines, "line_id")
+    files = feeds.spread_small_input(files, "file_name")
     checks, _ = run_pipeline(spark, lines, files)
     return checks

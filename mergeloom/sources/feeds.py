@@ -22,6 +22,17 @@ from mergeloom.functions import json as J
 
 BLANK_LINE = r"^[ \t\n\r\f]*$"
 
+#: Explicit schemas of the raw tables, so reads never infer and read only these columns.
+RAW_SCHEMAS = {
+    "feed1_lines": "line_id bigint, file_name string, line_no bigint, line string",
+    "feed2_files": "file_name string, delivered_at timestamp, content string",
+    "feed3_records": ("record_id bigint, member_num_id bigint, profile_slug string, full_name string, "
+                      "headline string, city string, country_code string, connections bigint, followers bigint, "
+                      "updated_at timestamp, is_deleted boolean"),
+    "synced_docs": ("doc_id string, sync_hash string, last_synced_at timestamp, location_country string, "
+                    "source_systems array<string>, primary_portfolio string"),
+}
+
 
 class BadRecordBudgetExceeded(RuntimeError):
     """More lines failed to parse than the read allows."""
