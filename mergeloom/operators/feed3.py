@@ -60,30 +60,33 @@ def merge_with_feed3(merged: DataFrame, latest: DataFrame, merged_keys: DataFram
     )
 
 
-def identity_components(edges: DataFrame, nodes: DataFrame, checkpoint, max_rounds: int = 100) -> DataFrame:
+def identity_components(edges: DataFrame, nodes: DataFrame, checkpoint) -> DataFrame:
     """Connected components of slugs linked through shared member ids.
 
     ``edges`` holds ``(slug, member)`` pairs, ``nodes`` every slug. Each round sends the
-    smallest label of a member's slugs to all of them (two grouped minimums, both partial
-    aggregates) until no label changes; ``checkpoint`` (a DataFrame -> DataFrame function
-    writing to the shared folder) cuts the lineage every round. Labels converge to the
-    smallest slug of each component. Returns ``slug, component_id, component_size``.
+    smallest label among a member's slugs to all of them (two grouped minimums, both
+    partial aggregates), then lets every slug take the label of the slug its label names
+    (pointer jumping, which halves long chains each round). Labels only decrease, so the
+    loop ends when a round changes none; they converge to the smallest slug of each
+    component. ``checkpoint`` (a DataFrame -> DataFrame function writing to the shared
+    folder) cuts the lineage every round. Returns ``slug, component_id, component_size``.
     """
     edges = edges.dropDuplicates(["slug", "member"])
     labels = checkpoint(nodes.select("slug").distinct().withColumn("label", F.col("slug")))
-    for _ in range(max_rounds):
-        member_min = (edges.join(labels, "slug").groupBy("member").agg(F.min("label").alias("m_label")))
-        pushed = (edges.join(member_min, "member").groupBy("slug").agg(F.min("m_label").alias("pushed")))
-        updated = (labels.join(pushed, "slug", "left")
+    while True:
+        member_min = edges.join(labels, "slug").groupBy("member").agg(F.min("label").alias("m_label"))
+        pushed = edges.join(member_min, "member").groupBy("slug").agg(F.min("m_label").alias("pushed"))
+        stepped = (labels.join(pushed, "slug", "left")
                    .select("slug", F.col("label").alias("old"),
                            F.least(F.col("label"), F.coalesce(F.col("pushed"), F.col("label"))).alias("label")))
-        updated = checkpoint(updated)
+        targets = labels.select(F.col("slug").alias("label"), F.col("label").alias("target_label"))
+        jumped = stepped.join(targets, "label", "left").select(
+            "slug", "old", F.least(F.col("label"), F.coalesce(F.col("target_label"), F.col("label"))).alias("label"))
+        updated = checkpoint(jumped)
         changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.select("slug", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return labels.join(sizes, "label").select("slug", F.col("label").alias("component_id"), "component_size")
 

@@ -222,3 +222,19 @@ def test_head_lines_across_files(spark):
         got = sorted((r.file_name, r.line_no) for r in head_lines(df, n).collect())
         want = sorted((f, no) for _, f, no, _ in rows)[:n]
         assert got == want
+
+
+def test_identity_components_long_chain(spark, scratch_folder):
+    from mergeloom.operators.feed3 import identity_components
+    from mergeloom.session import TableStore
+    # made-up chain s00 - m0 - s01 - m1 - ... and a separate pair, listed in shuffled order
+    edges = [(f"s{i:02d}", i) for i in range(30)] + [(f"s{i + 1:02d}", i) for i in range(30)] + [("x", 99), ("y", 99)]
+    df = spark.createDataFrame(edges[::-1], "slug string, member bigint")
+    store = TableStore(spark)
+    counter = iter(range(1000))
+    out = {r.slug: (r.component_id, r.component_size) for r in identity_components(
+        df, df.select("slug").union(spark.createDataFrame([("lonely",)], "slug string")),
+        lambda d: store.save(d, f"labels_{next(counter)}")).collect()}
+    assert all(out[f"s{i:02d}"] == ("s00", 31) for i in range(31))
+    assert out["x"] == out["y"] == ("x", 2)
+    assert out["lonely"] == ("lonely", 1)
