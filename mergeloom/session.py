@@ -26,7 +26,8 @@ LOCAL_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "mergeloom", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     local = LOCAL_CONF if master.startswith("local") else {}
     for key, value in {**RECOMMENDED_CONF, **local, **conf}.items():
         builder = builder.config(key, value)
