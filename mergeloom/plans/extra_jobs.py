@@ -35,11 +35,13 @@ def dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def years_non_overlapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Years of experience of every merged row as the length of the union of its dated intervals."""
     fs = FeedSet(spark, folder)
     return fs.canonical.select(*REFS, derive.years_non_overlapping(F.col("experience"), fs.as_of).alias("years"))
 
 
 def classify_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Title of the most recent dated job of every merged row and its category by the keyword rules."""
     c = FeedSet(spark, folder).canonical
     return c.select(*REFS, derive.most_recent_title(F.col("experience")).alias("title")).withColumn(
         "primary_portfolio", derive.classify(F.col("title")))
@@ -48,6 +50,7 @@ def classify_by_title(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- checks and rejects
 
 def checked_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per numeric or timestamp value of a staged record that fails its cast, with the raw text."""
     fs = FeedSet(spark, folder)
     kept1 = fs.records1.filter(N.key_source_1(F.col("v")).isNotNull())
     kept2 = fs.records2.filter(N.key_source_2(F.col("v")).isNotNull())
@@ -76,10 +79,12 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- third feed
 
 def resolve_latest_non_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slug's current profile from the third feed's update log: per field the newest non-null value."""
     return feed3.resolve_latest_non_null(FeedSet(spark, folder).feed3)
 
 
 def merge_n_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged rows of feeds 1 and 2 joined with the third feed on the slug, with priority 1, 2, 3."""
     fs = FeedSet(spark, folder)
     keys = fs.stored_staged1.select("linkedin_id").unionByName(fs.stored_staged2.select("linkedin_id"))
     return feed3.merge_with_feed3(fs.matched, feed3.resolve_latest_non_null(fs.feed3), keys)
@@ -127,11 +132,13 @@ def _export(fs: FeedSet) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents added, removed or changed between the last sync and the current export."""
     fs = FeedSet(spark, folder)
     return sync.snapshot_diff(_export(fs), fs.synced)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The export checked against fixed quality rules and the size of the last sync, one row per rule."""
     fs = FeedSet(spark, folder)
     return sync.quality_gate(_export(fs), fs.synced)
 
@@ -151,6 +158,7 @@ def write_snapshot(spark: SparkSession, folder: str, snapshot_id: int = SNAPSHOT
 
 
 def triage_record_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Previously synced documents missing from the export: overall, by country and by feed."""
     fs = FeedSet(spark, folder)
     return sync.triage_record_loss(_export(fs), fs.synced)
 
@@ -179,6 +187,7 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed 2 history entries with feed 1's most common industry and size for the same company name."""
     fs = FeedSet(spark, folder)
     v = F.col("v")
     kept = fs.records2.filter(N.key_source_2(v).isNotNull())
@@ -190,21 +199,26 @@ def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portfolio_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported rows and distinct people per country and job category."""
     return reports.portfolio_by_country(_export(FeedSet(spark, folder)))
 
 
 def tenure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, median and 90th percentile of years of experience per job category."""
     return reports.tenure_quantiles(_export(FeedSet(spark, folder)))
 
 
 def company_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct current and former people per company over the merged histories."""
     return reports.company_headcount(FeedSet(spark, folder).canonical)
 
 
 def profile_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged feed 1 rows by the age of their last update at the run time."""
     fs = FeedSet(spark, folder)
     return reports.profile_freshness(fs.staged1, fs.as_of)
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed 2 deliveries per UTC day: files, broken files, records and files that arrived out of name order."""
     return reports.delivery_report(feeds.file_load_counts(FeedSet(spark, folder).files))

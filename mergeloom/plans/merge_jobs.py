@@ -150,11 +150,13 @@ def build_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location of every staged record of both feeds: display text, country, region, locality, country code and location ids."""
     s = FeedSet(spark, folder).both_staged()
     return s.select("source_system", "record_ref", "location.*")
 
 
 def build_social_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections, followers and their observation time for every staged record of both feeds."""
     s = FeedSet(spark, folder).both_staged()
     return s.select("source_system", "record_ref", "social_metrics.*")
 
@@ -189,6 +191,7 @@ def parse_experience(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_education(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per education entry of every staged record of both feeds, with its deterministic id."""
     fs = FeedSet(spark, folder)
     v = F.col("v")
     e1 = fs.records1.filter(N.key_source_1(v).isNotNull()).select(
@@ -203,6 +206,7 @@ def normalize_education(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_certifications(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per certification of every staged feed 2 record: title, issuer and credential id."""
     fs = FeedSet(spark, folder)
     v = F.col("v")
     rows = fs.records2.filter(N.key_source_2(v).isNotNull()).select(
@@ -212,6 +216,7 @@ def parse_certifications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills, certification count and the seven signal flags of every staged record, as padded to the shared schema."""
     s = FeedSet(spark, folder).both_staged()
     return N.flatten_structs(s.select(
         "source_system", "record_ref", "skills",
@@ -220,12 +225,14 @@ def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_headline(spark: SparkSession, folder: str) -> DataFrame:
+    """Job category of every staged record from the keyword rules over its headline."""
     s = FeedSet(spark, folder).both_staged()
     return s.select("source_system", "record_ref", F.col("identity.headline").alias("headline"),
                     derive.classify_headline(F.col("identity.headline")).alias("primary_portfolio"))
 
 
 def years_of_experience(spark: SparkSession, folder: str) -> DataFrame:
+    """Years of experience of every staged record: the plain sum of its dated history spans up to the run date."""
     fs = FeedSet(spark, folder)
     return fs.both_staged().select("source_system", "record_ref",
                                    derive.years_of_experience(F.col("experience"), fs.as_of)
@@ -278,24 +285,29 @@ def export_view(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- merge components
 
 def match_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged rows of both staged feeds, named by their source references, with key and hashed canonical id."""
     return FeedSet(spark, folder).canonical.select(*REFS, "linkedin_id", "canonical_id")
 
 
 def resolve_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity and location fields of every merged row, feed 1 first unless null."""
     c = FeedSet(spark, folder).canonical
     return c.select(*REFS, "identity.*", "location.display_string", "location.locality", "location.country_code",
                     "location.country", "location.region", "location.location_ids")
 
 
 def resolve_by_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections and followers of every merged row, by observation time."""
     return FeedSet(spark, folder).canonical.select(*REFS, "social_metrics.*")
 
 
 def concat_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity lineage and normalization errors of every merged row, feed 1 first, duplicates kept."""
     return FeedSet(spark, folder).canonical.select(*REFS, "identity_sources", "normalization_errors")
 
 
 def union_distinct_structs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids and counts of the history entries kept by the distinct union of both feeds."""
     c = FeedSet(spark, folder).canonical
     return c.select(
         *REFS,
@@ -307,32 +319,38 @@ def union_distinct_structs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """The sorted, case-sensitive distinct skills of every merged row."""
     return FeedSet(spark, folder).canonical.select(*REFS, "skills")
 
 
 def carry_exclusive(spark: SparkSession, folder: str) -> DataFrame:
+    """Certification count from feed 2 and the seven signals from feed 1 of every merged row."""
     c = FeedSet(spark, folder).canonical
     return N.flatten_structs(c.select(*REFS, F.array_size("certifications").cast("int").alias("certifications_count"),
                                       "computed_signals"), ["computed_signals"])
 
 
 def build_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Contributing feeds, their ids and timestamps, merge times, version and document id of every merged row."""
     c = FeedSet(spark, folder).canonical
     return c.select(*REFS, "provenance.*", F.col("sync_metadata.firestore_doc_id").alias("firestore_doc_id"))
 
 
 def last_modified(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-modified time of every merged row: the latest of both feed timestamps and the merge time."""
     c = FeedSet(spark, folder).canonical
     return c.select(*REFS, last_modified_of(F.col("provenance")).alias("last_modified_at"))
 
 
 def sync_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The change hash of every exported row."""
     return FeedSet(spark, folder).export.select(*REFS, "sync_hash")
 
 
 # ---------------------------------------------------------------- audits
 
 def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and null key, name, timestamp and experience counts of each raw feed."""
     fs = FeedSet(spark, folder)
     return audit.validate_source(fs.records1, people.SOURCE_1, "linkedinID", "fullName", "experienceList",
                                  "lastUpdated").unionByName(
@@ -356,26 +374,32 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten keys with the most canonical rows among keys with more than one."""
     return merge_stats.duplicate_keys(_key_groups(FeedSet(spark, folder)))
 
 
 def provenance_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows per combination of contributing feeds, largest first."""
     return merge_stats.provenance_distribution(_key_groups(FeedSet(spark, folder)))
 
 
 def error_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows per number of normalization errors, ascending."""
     return merge_stats.error_count_histogram(_key_groups(FeedSet(spark, folder)))
 
 
 def rows_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows with at least one normalization error, with their error count."""
     return audit.rows_with_errors(FeedSet(spark, folder).canonical).select(*REFS, "linkedin_id", "error_count")
 
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each (field, error) over all canonical rows, largest first."""
     return merge_stats.error_distribution(_key_groups(FeedSet(spark, folder)))
 
 
 def key_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keys only in feed 1, only in feed 2 and in both, before any merge."""
     fs = FeedSet(spark, folder)
     return audit.key_overlap(fs.records1.select(N.key_source_1(F.col("v")).alias("key")),
                              fs.records2.select(N.key_source_2(F.col("v")).alias("key")))

@@ -33,26 +33,31 @@ def explode_json_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Present, null and empty rates and completeness per field path of each feed."""
     records, paths = _paths(spark, folder)
     return P.profile_completeness(P.path_stats(paths), P.record_counts(records))
 
 
 def profile_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each JSON type per field path of each feed."""
     _, paths = _paths(spark, folder)
     return P.profile_types(paths)
 
 
 def profile_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum and mean length of non-empty strings and arrays per field path."""
     _, paths = _paths(spark, folder)
     return P.profile_lengths(P.path_stats(paths))
 
 
 def profile_numerics(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum and mean of the numbers per field path."""
     _, paths = _paths(spark, folder)
     return P.profile_numerics(P.path_stats(paths))
 
 
 def profile_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three non-null, non-empty values per field path in record order, shortened for display."""
     _, paths = _paths(spark, folder)
     return P.profile_examples(paths)
 
@@ -65,11 +70,13 @@ def _issues(records: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame,
 
 
 def detect_quality_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """High null rates, high empty rates, mixed types and sparse fields on top-level and first-level paths."""
     records, paths = _paths(spark, folder)
     return _issues(records, paths)[2]
 
 
 def top_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's five most severe quality issues."""
     records, paths = _paths(spark, folder)
     return P.top_issues(_issues(records, paths)[2])
 
@@ -113,14 +120,17 @@ def sampled_profile(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
 
 
 def profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct non-null values of every top-level field per feed."""
     return P.profile_cardinality(profile_records(FeedSet(spark, folder)))
 
 
 def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct non-null values of every top-level field per feed."""
     return P.approx_cardinality(profile_records(FeedSet(spark, folder)))
 
 
 def value_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape patterns of every top-level string field per feed, with their record counts."""
     return P.value_patterns(profile_records(FeedSet(spark, folder)))
 
 
