@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeloom import people
+from mergeloom.functions.cache import per_application
 from mergeloom.functions.dates import date_literal
 from mergeloom.functions.text import md5_of
 
@@ -33,6 +34,7 @@ def classify(text: Column, rules: list[tuple[str, list[str]]] = people.CATEGORY_
 
 
 def classify_headline(headline: Column) -> Column:
+    """The job category of a headline by the person configuration's keyword rules."""
     return classify(headline)
 
 
@@ -102,11 +104,16 @@ def _compare_recent(a: Column, b: Column) -> Column:
 
 def with_derived_fields(canonical: DataFrame, as_of: datetime) -> DataFrame:
     """Set ``derived_fields`` on every canonical row: category from the headline, plain-sum years."""
-    return canonical.withColumn("derived_fields", F.struct(
+    return canonical.withColumn("derived_fields", _derived_column(as_of))
+
+
+@per_application
+def _derived_column(as_of: datetime) -> Column:
+    return F.struct(
         classify_headline(F.col("identity.headline")).alias("primary_portfolio"),
         years_of_experience(F.col("experience"), as_of).alias("years_of_experience"),
         F.lit(people.COMPUTATION_METHOD).alias("computation_method"),
-    ))
+    )
 
 
 def shared_experience_id(e: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mergeloom.functions.cache import per_application
 from mergeloom.functions.dates import epoch
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -54,11 +55,16 @@ def sync_hash(full_name: Column, headline: Column, about: Column, display: Colum
 
 def export_view(canonical: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten canonical rows (after derived fields) to the 23 serving columns; ``keep`` carries extra columns."""
+    flat = canonical.select(*(keep or []), *_flat_columns())
+    return flat.withColumn("sync_hash", _hash_column())
+
+
+@per_application
+def _flat_columns() -> list[Column]:
     exp = history_json(F.col("experience"))
     edu = history_json(F.col("education"))
     cert = history_json(F.col("certifications"))
-    flat = canonical.select(
-        *(keep or []),
+    return [
         F.col("linkedin_id").alias("doc_id"),
         F.col("linkedin_id"),
         F.col("identity.full_name").alias("full_name"),
@@ -81,9 +87,13 @@ def export_view(canonical: DataFrame, keep: list[str] | None = None) -> DataFram
         F.col("computed_signals.potential_to_leave").alias("computed_potential_to_leave"),
         F.col("provenance.source_systems").alias("source_systems"),
         last_modified(F.col("provenance")).alias("last_modified_at"),
-    )
-    return flat.withColumn("sync_hash", sync_hash(
+    ]
+
+
+@per_application
+def _hash_column() -> Column:
+    return sync_hash(
         F.col("full_name"), F.col("headline"), F.col("about"), F.col("location_display"), F.col("connections"),
         F.col("followers"), F.col("primary_portfolio"), F.col("years_of_experience"), F.col("experience_json"),
         F.col("education_json"), F.col("certifications_json"), F.col("skills"),
-    ))
+    )
