@@ -53,8 +53,12 @@ def merged_groups(groups: DataFrame) -> DataFrame:
 
 def layer_counts(groups: DataFrame) -> DataFrame:
     """``layer, row_count`` for raw and staged feeds and the canonical table."""
-    per_side = groups.groupBy("side").agg(F.sum("n").alias("raw"), F.sum(F.when(F.col("k").isNotNull(), F.col("n")))
-                                          .alias("staged"))
+    counted = groups.groupBy("side").agg(F.sum("n").alias("raw"),
+                                         F.sum(F.when(F.col("k").isNotNull(), F.col("n"))).alias("staged"))
+    # both feeds always get their rows, with 0 for a feed that holds no records
+    sides = groups.sparkSession.range(1, 3).select(F.col("id").cast("int").alias("side"))
+    per_side = sides.join(F.broadcast(counted), "side", "left").select(
+        "side", F.coalesce(F.col("raw"), F.lit(0)).alias("raw"), "staged")
     canonical = merged_groups(groups).agg(F.sum("rows").alias("rows"))
     raw_and_staged = per_side.select(F.inline(F.array(
         F.struct(F.concat(F.lit("raw_source_"), F.col("side").cast("string")).alias("layer"),

@@ -53,9 +53,9 @@ def read_jsonl(spark: SparkSession, folder: str, max_bad_lines: int = 1000) -> D
         J.integer(v, "linkedinFollowers").alias("followers"),
         J.array_size(v, "experienceList").alias("companies"),
     )
-    stored = TableStore(spark).save(out, "raw_source_1")
+    stored = TableStore(spark).save(out, "raw_source_1", publish=False)
     feeds.enforce_budget(obs, max_bad_lines)
-    return stored
+    return TableStore.publish(stored, "raw_source_1")
 
 
 def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,9 +245,9 @@ def stage_source_1(spark: SparkSession, folder: str, max_bad_lines: int = 1000)
     """Staged feed 1 (flattened structs), written as the table ``stg_source_1``."""
     fs = FeedSet(spark, folder)
     records, obs = feeds.feed1_records_checked(fs.lines, max_bad_lines)
-    stored = TableStore(spark).save(N.stage_source_1(records), "stg_source_1")
+    stored = TableStore(spark).save(N.stage_source_1(records), "stg_source_1", publish=False)
     feeds.enforce_budget(obs, max_bad_lines)
-    return _staged_output(stored)
+    return _staged_output(TableStore.publish(stored, "stg_source_1"))
 
 
 def stage_source_2(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,16 +49,18 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, files: DataFrame, as_of:
 
     records2, obs2 = _observe_validation(feeds.feed2_records(files), "validate_source_2", "linkedin_id", "name",
                                          "experience", None)
-    s2 = store.save(stage_source_2(records2, as_of), "stg_source_2")
+    s2 = store.save(stage_source_2(records2, as_of), "stg_source_2", publish=False)
     raw2 = obs2.get
     if not raw2.get("total_rows"):
         raise PipelineError("feed 2 holds no records: load it before merging")
+    store.publish(s2, "stg_source_2")
 
     parsed1, bad_lines = feeds.feed1_records_checked(lines, max_bad_lines)
     records1, obs1 = _observe_validation(parsed1, "validate_source_1", "linkedinID", "fullName", "experienceList",
                                          "lastUpdated")
-    s1 = store.save(stage_source_1(records1), "stg_source_1")
+    s1 = store.save(stage_source_1(records1), "stg_source_1", publish=False)
     feeds.enforce_budget(bad_lines, max_bad_lines)
+    store.publish(s1, "stg_source_1")
     raw1 = obs1.get
 
     canonical = store.save(merge_canonical(s1, s2, as_of), "people_canonical")

@@ -89,7 +89,9 @@ class TableStore:
         return f"{self.root}/{name}" if version == 1 else f"{self.root}/{name}-v{version}"
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-             sort_within: list[str] | None = None) -> DataFrame:
+             sort_within: list[str] | None = None, publish: bool = True) -> DataFrame:
+        """Write ``df`` as table ``name``; with ``publish`` the session name points at it at once,
+        otherwise call :meth:`publish` after the checks that must pass first."""
         path = self.path(name)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
@@ -98,6 +100,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         stored = self.spark.read.parquet(path)
+        if publish:
+            stored.createOrReplaceTempView(name)
+        return stored
+
+    @staticmethod
+    def publish(stored: DataFrame, name: str) -> DataFrame:
         stored.createOrReplaceTempView(name)
         return stored
 

@@ -238,3 +238,32 @@ def test_identity_components_long_chain(spark, scratch_folder):
     assert all(out[f"s{i:02d}"] == ("s00", 31) for i in range(31))
     assert out["x"] == out["y"] == ("x", 2)
     assert out["lonely"] == ("lonely", 1)
+
+
+def test_runs_stop_without_feed_2(spark, scratch_folder):
+    from mergeloom.plans import pipeline
+    # made-up feeds: one person in feed 1, and feed 2 deliveries that hold no records
+    folder = write_feeds(spark, scratch_folder, lines=lines_df(spark, [{"linkedinID": "a"}]),
+                         files=files_df(spark, [[], "[{broken"]))
+    with pytest.raises(pipeline.PipelineError):
+        pipeline.run_end_to_end(spark, folder)
+    with pytest.raises(Exception, match="feed 2 holds no records"):
+        merge_jobs.stage_counts(spark, folder).collect()
+
+
+def test_run_end_to_end_checks(spark, scratch_folder):
+    from mergeloom.plans import pipeline
+    # made-up feeds: a key in both feeds twice on one side, one error, one person per feed only
+    lines = lines_df(spark, [{"linkedinID": "a", "lastUpdated": "2025-01-01"}, {"linkedinID": "b"},
+                             {"linkedinID": "a", "lastUpdated": "2025-01-01"}])
+    files = files_df(spark, [[{"linkedin_id": "a", "name": "A  B"}, {"linkedin_id": "c"}]])
+    folder = write_feeds(spark, scratch_folder, lines=lines, files=files)
+    checks = {(r.check, r.item): r.value for r in pipeline.run_end_to_end(spark, folder).collect()}
+    assert checks == {
+        ("raw_count", "source_1"): 3, ("raw_count", "source_2"): 2,
+        ("staged_count", "source_1"): 3, ("staged_count", "source_2"): 2,
+        ("canonical_count", "canonical"): 4,
+        ("provenance", "source_1,source_2"): 2, ("provenance", "source_1"): 1, ("provenance", "source_2"): 1,
+        ("error_count", "0"): 1, ("error_count", "1"): 3,
+        ("duplicate_key", "a"): 2,
+    }
