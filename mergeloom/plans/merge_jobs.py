@@ -20,7 +20,7 @@ from mergeloom.operators.export import EXPORT_COLUMNS, last_modified as last_mod
 from mergeloom.operators.merge import CANONICAL_COLUMNS, CANONICAL_STRUCTS
 from mergeloom.plans.context import FeedSet
 from mergeloom.session import TableStore
-from mergeloom.sources import feeds
+from mergeloom.sources import feeds, sinks
 
 REFS = ["source_1_ref", "source_2_ref"]
 
@@ -277,9 +277,7 @@ def derive_fields(spark: SparkSession, folder: str) -> DataFrame:
 def export_view(spark: SparkSession, folder: str) -> DataFrame:
     """The 23-column serving view, published as the session view ``firestore_export``."""
     fs = FeedSet(spark, folder)
-    view = fs.export.select(*EXPORT_COLUMNS)
-    view.createOrReplaceTempView("firestore_export")
-    return view
+    return sinks.publish_view(fs.export.select(*EXPORT_COLUMNS), "firestore_export")
 
 
 # ---------------------------------------------------------------- merge components

@@ -9,12 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeloom.functions.dates import ts_literal
+from mergeloom.session import TableStore
 
 PROMOTED = "promoted"
 FAILED = "failed"
 ROLLED_BACK = "rolled_back"
 
 
+def write_table(df: DataFrame, name: str, store: TableStore) -> DataFrame:
+    """Replace table ``name`` with ``df``: a new folder in the run's store, and the session name
+    repointed to it. Readers of the previous version keep reading it until they re-resolve."""
+    return store.save(df, name)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Create or replace the session view ``name`` over ``df`` (computed on read)."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_clustered(df: DataFrame, path: str, date_col: F.Column, key: str = "linkedin_id",
                     partitions: int | None = None) -> None:
     """Write ``df`` partitioned by ``merge_date`` with rows ordered by ``key`` inside each file.
