@@ -36,14 +36,22 @@ def snapshot_diff(current: DataFrame, previous: DataFrame) -> DataFrame:
 def quality_gate(export: DataFrame, previous: DataFrame, known_categories: list[str] = people.KNOWN_CATEGORIES,
                  max_null_pk: float = 0.001, max_null_name: float = 0.01,
                  stability: tuple[float, float] = (0.9, 1.1)) -> DataFrame:
-    """One row per rule: ``rule_id, observed, passed``. Two global aggregates, one row each."""
-    stats = export.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("linkedin_id").isNull()).alias("null_pk"),
-        F.count_if(F.col("full_name").isNull()).alias("null_name"),
-        F.count_distinct("linkedin_id").alias("distinct_keys"),
-        F.count_if(~F.coalesce(F.col("primary_portfolio").isin(known_categories), F.lit(False))).alias("unknown"),
-    ).crossJoin(previous.agg(F.count(F.lit(1)).alias("previous_rows")))
+    """One row per rule: ``rule_id, observed, passed``, from one global aggregate over the export
+    rows and the previous documents together."""
+    tagged = (export.select(F.lit(True).alias("current"), "linkedin_id", "full_name", "primary_portfolio")
+              .unionByName(previous.select(F.lit(False).alias("current"), F.lit(None).cast("string").alias("linkedin_id"),
+                                           F.lit(None).cast("string").alias("full_name"),
+                                           F.lit(None).cast("string").alias("primary_portfolio"))))
+    cur = F.col("current")
+    known = F.coalesce(F.col("primary_portfolio").isin(known_categories), F.lit(False))
+    stats = tagged.agg(
+        F.count_if(cur).alias("rows"),
+        F.count_if(cur & F.col("linkedin_id").isNull()).alias("null_pk"),
+        F.count_if(cur & F.col("full_name").isNull()).alias("null_name"),
+        F.count_distinct(F.when(cur, F.col("linkedin_id"))).alias("distinct_keys"),
+        F.count_if(cur & ~known).alias("unknown"),
+        F.count_if(~cur).alias("previous_rows"),
+    )
     rows = F.col("rows").cast("double")
 
     def share(c: str) -> Column:
