@@ -267,3 +267,14 @@ def test_run_end_to_end_checks(spark, scratch_folder):
         ("error_count", "0"): 1, ("error_count", "1"): 3,
         ("duplicate_key", "a"): 2,
     }
+
+
+def test_hash_ignores_skill_order(spark):
+    hashes = set()
+    for skills in (["SQL", "Go", "sql"], ["sql", "SQL", "Go", "Go"]):
+        # made-up person whose skills differ only in order and repeats
+        s1 = stage_source_1(feeds.feed1_records(lines_df(spark, [{"linkedinID": "a", "skills": skills}])))
+        s2 = _stage2(spark, [{"linkedin_id": "zz"}])
+        canonical = derive.with_derived_fields(merge_canonical(s1, s2, DEFAULT_AS_OF), DEFAULT_AS_OF)
+        hashes.add(export_view(canonical).filter(F.col("doc_id") == "a").collect()[0].sync_hash)
+    assert len(hashes) == 1
