@@ -17,6 +17,7 @@ PARTS = {
     "provenance_distribution": ["_records", "merge_counts"],
     "duplicate_keys": ["_records", "merge_counts"],
     "resolve_latest_non_null": [],
+    "clean_names": ["_records", "_text_fields"],
 }
 
 
