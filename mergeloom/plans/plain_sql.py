@@ -18,6 +18,10 @@ PARTS = {
     "duplicate_keys": ["_records", "merge_counts"],
     "resolve_latest_non_null": [],
     "clean_names": ["_records", "_text_fields"],
+    "match_sources": ["_records", "_merged"],
+    "error_count_histogram": ["_records", "_merged"],
+    "rows_with_errors": ["_records", "_merged"],
+    "error_distribution": ["_records", "_merged"],
 }
 
 
