@@ -22,6 +22,8 @@ PARTS = {
     "error_count_histogram": ["_records", "_merged"],
     "rows_with_errors": ["_records", "_merged"],
     "error_distribution": ["_records", "_merged"],
+    "profile_freshness": ["_records", "_last_updated"],
+    "checked_cast": ["_records", "_last_updated"],
 }
 
 
