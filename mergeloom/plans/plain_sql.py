@@ -18,12 +18,14 @@ PARTS = {
     "duplicate_keys": ["_records", "merge_counts"],
     "resolve_latest_non_null": [],
     "clean_names": ["_records", "_text_fields"],
-    "match_sources": ["_records", "_merged"],
-    "error_count_histogram": ["_records", "_merged"],
-    "rows_with_errors": ["_records", "_merged"],
-    "error_distribution": ["_records", "_merged"],
+    "match_sources": ["_records", "_last_updated", "_merged"],
+    "error_count_histogram": ["_records", "_last_updated", "_merged"],
+    "rows_with_errors": ["_records", "_last_updated", "_merged"],
+    "error_distribution": ["_records", "_last_updated", "_merged"],
     "profile_freshness": ["_records", "_last_updated"],
     "checked_cast": ["_records", "_last_updated"],
+    "build_provenance": ["_records", "_last_updated", "_merged"],
+    "last_modified": ["_records", "_last_updated", "_merged"],
 }
 
 

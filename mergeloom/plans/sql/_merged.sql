@@ -1,24 +1,23 @@
 -- Staged records with their normalization errors, and the merged rows of both feeds.
 , staged1 AS (
-    SELECT line_id::VARCHAR AS ref, k,
-           CASE WHEN json_type(rec, '$.lastUpdated') = 'VARCHAR'
-                     AND ((regexp_full_match(json_extract_string(rec, '$.lastUpdated'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                           AND TRY_CAST(json_extract_string(rec, '$.lastUpdated') AS DATE) IS NOT NULL)
-                       OR (regexp_full_match(json_extract_string(rec, '$.lastUpdated'),
-                             '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})')
-                           AND TRY_CAST(json_extract_string(rec, '$.lastUpdated') AS TIMESTAMPTZ) IS NOT NULL))
-                THEN 0 ELSE 1 END AS e
-    FROM records1 JOIN keys1 USING (line_id) WHERE k IS NOT NULL
+    SELECT line_id::VARCHAR AS ref, k, CASE WHEN last_updated IS NULL THEN 1 ELSE 0 END AS e, last_updated,
+           CASE WHEN json_type(rec, '$.id') = 'VARCHAR' THEN json_extract_string(rec, '$.id')
+                WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract(rec, '$.id')::VARCHAR END AS id
+    FROM updated1 WHERE k IS NOT NULL
 ),
 staged2 AS (
     SELECT r.file_name || '#' || r.record_index::VARCHAR AS ref, k.k,
            CASE WHEN json_type(r.rec, '$.name') = 'VARCHAR'
-                     AND regexp_matches(json_extract_string(r.rec, '$.name'), '[ \t\n\r\f]{2,}') THEN 1 ELSE 0 END AS e
+                     AND regexp_matches(json_extract_string(r.rec, '$.name'), '[ \t\n\r\f]{2,}') THEN 1 ELSE 0 END AS e,
+           CASE WHEN json_type(r.rec, '$.id') = 'VARCHAR' THEN json_extract_string(r.rec, '$.id')
+                WHEN json_type(r.rec, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract(r.rec, '$.id')::VARCHAR END AS id
     FROM records2 r JOIN keys2 k ON r.file_name = k.file_name AND r.record_index = k.record_index
     WHERE k.k IS NOT NULL
 ),
 merged AS (
     SELECT s1.ref AS source_1_ref, s2.ref AS source_2_ref, coalesce(s1.k, s2.k) AS linkedin_id,
-           coalesce(s1.e, 0) AS e1, coalesce(s2.e, 0) AS e2
+           coalesce(s1.e, 0) AS e1, coalesce(s2.e, 0) AS e2, s1.id AS source_1_id, s2.id AS source_2_id,
+           s1.last_updated AS source_1_last_updated,
+           CASE WHEN s2.ref IS NOT NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS source_2_last_updated
     FROM staged1 s1 FULL OUTER JOIN staged2 s2 ON s1.k = s2.k
 )

@@ -9,6 +9,6 @@ SELECT profile_slug,
        arg_max(country_code, (timed, updated_at, record_id)) FILTER (WHERE country_code IS NOT NULL) AS country_code,
        arg_max(connections, (timed, updated_at, record_id)) FILTER (WHERE connections IS NOT NULL) AS connections,
        arg_max(followers, (timed, updated_at, record_id)) FILTER (WHERE followers IS NOT NULL) AS followers,
-       max(updated_at) AS updated_at,
+       timezone('UTC', max(updated_at)) AS updated_at,
        arg_max(is_deleted, (timed, updated_at, record_id)) AS is_deleted
 FROM ranked GROUP BY profile_slug
