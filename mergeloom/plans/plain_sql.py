@@ -26,6 +26,8 @@ PARTS = {
     "checked_cast": ["_records", "_last_updated"],
     "build_provenance": ["_records", "_last_updated", "_merged"],
     "last_modified": ["_records", "_last_updated", "_merged"],
+    "union_skills": ["_records", "_last_updated", "_merged"],
+    "carry_exclusive": ["_records", "_last_updated", "_merged"],
 }
 
 
