@@ -28,6 +28,7 @@ PARTS = {
     "last_modified": ["_records", "_last_updated", "_merged"],
     "union_skills": ["_records", "_last_updated", "_merged"],
     "carry_exclusive": ["_records", "_last_updated", "_merged"],
+    "build_social_metrics": ["_records", "_last_updated"],
 }
 
 
