@@ -60,9 +60,8 @@ def piece_lengths(definition: bytes, wanted: set[bytes]) -> dict[bytes, int]:
     tokenizer, known = _tokenizer(definition)
     if len(known) > REMEMBERED:
         known.clear()
-    new = wanted - known.keys()
-    parts = {piece: _parts(piece) for piece in new}
-    unseen = {part for both in parts.values() for part in both} - known.keys()
+    parts = {piece: _parts(piece) for piece in wanted if piece not in known}
+    unseen = {part for both in parts.values() for part in both if part not in known}
     for batch in _byte_batches(list(unseen), BATCH_BYTES):
         encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         known.update(zip((p.encode("utf-8") for p in batch), map(len, encoded), strict=True))
