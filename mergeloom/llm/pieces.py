@@ -18,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from mergeloom.llm.common import read_documents, slices
 
@@ -144,7 +145,7 @@ def encode_documents(docs: DataFrame, model_file: str, ids: str = "piece_ids", e
             yield pa.RecordBatch.from_arrays([*batch.columns, _list_array(parts), pa.array(same, pa.bool_())],
                                              [*kept, ids, exact])
 
-    schema = docs.select(*kept).schema.add(ids, "array<int>").add(exact, "boolean")
+    schema = docs.select(*kept).schema.add(ids, T.ArrayType(T.IntegerType())).add(exact, "boolean")
     return docs.select(*kept).mapInArrow(encode, schema)
 
 
