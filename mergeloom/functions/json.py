@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 INTEGER_TEXT = r"^-?[0-9]+$"
+#: A decimal without a fraction is a number written like 1.0, but for integers too long for a bigint.
+WHOLE_FRACTION = r"^DECIMAL\(([0-9]|1[0-8]),0\)$"
 
 
 def _path(key: str) -> str:
     return "$" + "".join(f"['{part}']" for part in key.split(".")) if key else "$"
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text into a variant; invalid JSON gives null."""
-    return F.try_parse_json(text)
+def parse(text: Column) -> Column:
+    """Parse JSON text into a variant; invalid JSON gives null, also where text follows a valid value.
+
+    The parser stops after the first value, so the text is read as the first of two array elements;
+    the second is the text's own hash, which no text holds at its end by chance."""
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "string") == mark.cast("string")) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def get(v: Column, key: str = "") -> Column:
@@ -60,10 +68,14 @@ def boolean(v: Column, key: str = "") -> Column:
 
 
 def text(v: Column, key: str = "") -> Column:
-    """Any scalar as text: strings as is, numbers as written, true/false; null, objects and arrays give null."""
+    """Any scalar as text: strings as is, numbers as written, true/false; null, objects and arrays give null.
+
+    Of a fraction's zeros at the end, the parser keeps none; one is put back after a whole number."""
     kind = type_name(v, key)
     is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID")
-    return F.when(kind.isNotNull() & ~is_container, F.try_variant_get(v, _path(key), "string"))
+    value = F.try_variant_get(v, _path(key), "string")
+    return F.when(kind.isNotNull() & ~is_container,
+                  F.when(kind.rlike(WHOLE_FRACTION), F.concat(value, F.lit(".0"))).otherwise(value))
 
 
 def integer_text(v: Column, key: str = "") -> Column:

@@ -37,27 +37,14 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
-#: A key with more rows than this on either side takes the skew-safe path of :func:`match_sources`.
-HOT_KEY_ROWS = 100_000
-
-
-def key_counts(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id") -> DataFrame:
-    """Rows per key on each side (``a`` in s1, ``b`` in s2); a partial aggregate over the key column only."""
-    return (s1.select(F.col(key).alias("k"), F.lit(1).alias("a"), F.lit(0).alias("b"))
-            .unionByName(s2.select(F.col(key).alias("k"), F.lit(0).alias("a"), F.lit(1).alias("b")))
-            .groupBy("k").agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
-
-
-def match_sources(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def match_sources(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id") -> DataFrame:
     """Rows of the full outer equi-join of two staged feeds on ``key`` (a key with a rows in
     s1 and b in s2 gives a*b rows), with ``linkedin_id`` and ``canonical_id`` set.
 
-    Keys are counted first. Ordinary keys go through one full outer join, which shuffles each
-    row once. Keys with more than ``hot_rows`` rows on a side (such as '' for private profiles)
-    would put all their rows in one task there, so they take another path: rows of a hot key
-    that the other side lacks pass straight through, and hot keys present on both sides meet
-    in an inner join, which adaptive execution splits. There are at most
-    (rows of both sides) / ``hot_rows`` hot keys, so their list is broadcast.
+    One key (such as '' for private profiles) can hold a large share of a feed, and a full outer join
+    would put all of it in one task. So pairs come from an inner join, and the rows that the other side
+    lacks from anti joins against its distinct keys; adaptive execution splits all three where a key
+    is heavy, both sides of the inner join.
 
     Pass staged tables that are stored (or cheap to recompute): each side is scanned by
     several branches.
@@ -68,18 +55,10 @@ def match_sources(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id", hot_ro
     a = _prefixed(s1, "s1_")
     b = _prefixed(s2, "s2_")
     k1, k2 = "s1_" + key, "s2_" + key
-    hot = F.broadcast(key_counts(s1, s2, key).filter((F.col("a") > hot_rows) | (F.col("b") > hot_rows)))
-    a_hot = a.join(hot, F.col(k1) == hot["k"], "inner")
-    b_hot = b.join(hot, F.col(k2) == hot["k"], "inner")
-    ordinary = (a.join(hot, F.col(k1) == hot["k"], "left_anti")
-                .join(b.join(hot, F.col(k2) == hot["k"], "left_anti"), F.col(k1) == F.col(k2), "full_outer"))
-    hot_pairs = (a_hot.filter(F.col("b") > 0).drop("k", "a", "b")
-                 .join(b_hot.filter(F.col("a") > 0).drop("k", "a", "b"), F.col(k1) == F.col(k2), "inner"))
-    hot_only_1 = a_hot.filter(F.col("b") == 0).drop("k", "a", "b")
-    hot_only_2 = b_hot.filter(F.col("a") == 0).drop("k", "a", "b")
-    merged = (ordinary.unionByName(hot_pairs)
-              .unionByName(hot_only_1, allowMissingColumns=True)
-              .unionByName(hot_only_2, allowMissingColumns=True))
+    keys_1, keys_2 = a.select(k1).distinct(), b.select(k2).distinct()
+    pairs = a.join(b, F.col(k1) == F.col(k2))
+    merged = (pairs.unionByName(a.join(keys_2, F.col(k1) == F.col(k2), "left_anti"), allowMissingColumns=True)
+              .unionByName(b.join(keys_1, F.col(k1) == F.col(k2), "left_anti"), allowMissingColumns=True))
     key_col = F.coalesce(F.col(k1), F.col(k2))
     return merged.select(
         F.col("s1_record_ref").alias("source_1_ref"),
@@ -166,12 +145,12 @@ def build_provenance(as_of: datetime) -> Column:
     )
 
 
-def merge_canonical(s1: DataFrame, s2: DataFrame, as_of: datetime, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def merge_canonical(s1: DataFrame, s2: DataFrame, as_of: datetime) -> DataFrame:
     """Canonical rows from two staged feeds: ``source_1_ref, source_2_ref`` then the 15 canonical columns.
 
     ``derived_fields`` is null here; :func:`mergeloom.operators.derive.with_derived_fields` fills it.
     """
-    return resolve_matched(match_sources(s1, s2, hot_rows=hot_rows), as_of)
+    return resolve_matched(match_sources(s1, s2), as_of)
 
 
 def resolve_matched(m: DataFrame, as_of: datetime) -> DataFrame:

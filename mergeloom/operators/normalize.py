@@ -211,7 +211,7 @@ def experience_entry(e: Column, source_system: str = people.SOURCE_2) -> Column:
         parse_month_year(end_raw).alias("end_date"),
         J.string(e, "location").alias("location"),
         J.string(e, "description").alias("description"),
-        (J.is_null_or_absent(e, "end_date") | (J.text(e, "end_date") == F.lit("Present"))).alias("is_current"),
+        (F.coalesce(J.text(e, "end_date"), F.lit("Present")) == F.lit("Present")).alias("is_current"),
         F.lit(source_system).alias("source_system"),
     )
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mergeloom.functions import json as J
 from mergeloom.functions.text import percent_text, ratio_half_up, shape_pattern
 
 MAX_LEVELS = 4
@@ -27,12 +28,16 @@ SEVERITY_RANK = {"HIGH": 0, "MEDIUM": 1, "LOW": 2}
 RULE_RANK = {"HIGH_NULL_RATE": 0, "HIGH_EMPTY_RATE": 1, "TYPE_INCONSISTENCY": 2, "SPARSE_FIELD": 3}
 
 
-def json_kind(text: Column) -> Column:
-    """The JSON type name of compact JSON text: str, int, float, bool, list, dict or NoneType."""
+def json_kind(text: Column, value: Column) -> Column:
+    """The JSON type name of a value and its compact text: str, int, float, bool, list, dict or NoneType.
+
+    A number with a fraction or exponent is a float, however its text came out."""
+    kind = F.schema_of_variant(value)
+    whole = kind.isin(J.INTEGER_TYPES) | (kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & ~kind.rlike(J.WHOLE_FRACTION))
     first = F.substring(text, 1, 1)
     return (F.when(first == "{", "dict").when(first == "[", "list").when(first == '"', "str")
             .when(first == "n", "NoneType").when(first.isin("t", "f"), "bool")
-            .when(text.rlike("[.eE]"), "float").otherwise("int"))
+            .when(whole, "int").otherwise("float"))
 
 
 PATH = "struct<path:string,value:variant>"
@@ -56,7 +61,7 @@ def _children(p: Column) -> Column:
 
 def _describe(rows: DataFrame) -> DataFrame:
     with_json = rows.withColumn("json", F.to_json("value"))
-    return with_json.withColumn("kind", json_kind(F.col("json")))
+    return with_json.withColumn("kind", json_kind(F.col("json"), F.col("value")))
 
 
 def explode_json_paths(records: DataFrame) -> DataFrame:
@@ -102,7 +107,9 @@ def path_stats(paths: DataFrame) -> DataFrame:
         F.count(length).cast("bigint").alias("n_length"),
         F.min(number_double).alias("min_value"),
         F.max(number_double).alias("max_value"),
-        F.avg(number).alias("avg_number"),
+        # exact where all numbers fit the decimal, else over all of them as doubles
+        F.when(F.count(number) == F.count(number_double), F.round(F.avg(number), 2).cast("double"))
+        .otherwise(F.round(F.avg(number_double), 2)).alias("avg_number"),
         F.count(number_double).cast("bigint").alias("n_number"),
     )
 
@@ -140,7 +147,7 @@ def profile_lengths(stats: DataFrame) -> DataFrame:
 def profile_numerics(stats: DataFrame) -> DataFrame:
     return stats.filter(F.col("n_number") > 0).select(
         "source", "path", "min_value", "max_value",
-        F.round(F.col("avg_number"), 2).cast("double").alias("avg_value"))
+        F.col("avg_number").alias("avg_value"))
 
 
 def example_text(json: Column, kind: Column, value: Column) -> Column:

@@ -3,6 +3,8 @@ sync comparisons, snapshots, clustered storage and reports. Each takes ``(spark,
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from mergeloom.operators import normalize as N
 from mergeloom.operators.export import EXPORT_COLUMNS
 from mergeloom.plans.context import FeedSet
 from mergeloom.plans.merge_jobs import REFS
-from mergeloom.session import TableStore
+from mergeloom.session import TableStore, lasting_folder
 from mergeloom.sources import feeds, sinks
 
 SNAPSHOT_ID = 1
@@ -96,7 +98,7 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark)
     pairs = store.save(_identity_pairs(fs), "identity_pairs")
     edges = pairs.filter(F.col("member").isNotNull())
-    rounds = iter(range(1_000_000))
+    rounds = itertools.count()
     return feed3.identity_components(edges, pairs.select("slug"),
                                      lambda df: store.save(df, f"identity_labels_{next(rounds)}"))
 
@@ -151,7 +153,7 @@ def write_snapshot(spark: SparkSession, folder: str, snapshot_id: int = SNAPSHOT
     export = store.save(_export(fs), "firestore_export")
     gate = sync.quality_gate(export, fs.synced)
     passed = gate.agg(F.bool_and("passed").alias("ok")).collect()[0]["ok"]
-    snapshots = sinks.SnapshotStore(spark, store.folder("snapshots"), keep=keep)
+    snapshots = sinks.SnapshotStore(spark, lasting_folder(spark, "snapshots", folder), keep=keep)
     row = snapshots.write(export, snapshot_id, fs.as_of, promote=bool(passed))
     snapshots.publish_current("firestore_export_current")
     return row

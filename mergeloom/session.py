@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -111,7 +111,11 @@ class TableStore:
 
     def folder(self, name: str) -> str:
         """A new folder for outputs that are not single tables (streams, batches)."""
-        path = self.path(name)
-        if path.startswith("file:") or "://" not in path:
-            os.makedirs(path.replace("file:", ""), exist_ok=True)
-        return path
+        return self.path(name)
+
+
+def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps what its next run over the same source folder continues from: stream
+    checkpoints and targets, snapshots and their log. The same job and source give the same folder."""
+    digest = hashlib.md5(source.rstrip("/").encode("utf-8"), usedforsecurity=False).hexdigest()
+    return f"{shared_folder(spark)}/mergeloom-tables/{job}-{digest}"

@@ -97,13 +97,25 @@ def enforce_budget(obs: Observation, max_bad_lines: int = 1000) -> int:
 
 
 def file_array(content: str = "content") -> Column:
-    """The file's records as ``array<variant>``: its top-level array, or a one-element array for a
-    lone object; null when the content is not valid JSON or is neither an array nor an object."""
-    first = _first_char(content)
-    return (
-        F.when(first == "[", F.from_json(F.col(content), "array<variant>"))
-        .when(first == "{", F.from_json(F.concat(F.lit("["), F.col(content), F.lit("]")), "array<variant>"))
-    )
+    """The file's records as ``array<variant>``: its top-level array, a one-element array for a lone
+    object, or an empty one for any other valid JSON value; null when the content is not valid JSON.
+
+    Like :func:`mergeloom.functions.json.parse`, it reads the content as the first of two elements, so
+    that nothing may follow it, but with each record parsed by itself."""
+    first, text = _first_char(content), F.col(content)
+    mark = F.xxhash64(text)
+
+    def checked(before: str, behind: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), text, F.lit(behind + ",["), mark.cast("string"), F.lit("]]")),
+                           "array<array<variant>>")
+
+    def whole(parts: Column) -> Column:
+        return (F.size(parts) == 2) & (F.try_variant_get(F.get(F.get(parts, F.lit(1)), F.lit(0)), "$", "bigint") == mark)
+
+    array, lone = checked("[", ""), checked("[[", "]")
+    return (F.when(first == "[", F.when(whole(array), F.get(array, F.lit(0))))
+            .when(first == "{", F.when(whole(lone) & (F.size(F.get(lone, F.lit(0))) == 1), F.get(lone, F.lit(0))))
+            .when(J.parse(text).isNotNull(), F.array().cast("array<variant>")))
 
 
 def feed2_file_arrays(files: DataFrame) -> DataFrame:

@@ -14,19 +14,20 @@ from mergeloom.sources import feeds
 
 
 def head_lines(lines: DataFrame, n: int = 10_000) -> DataFrame:
-    """The first ``n`` lines by (file_name, line_no), where line numbers run 1, 2, ... in each file.
+    """The first ``n`` lines by (file_name, line_no).
 
     Files are chosen first: lines per file (one row per file), the first files by name until
-    they hold ``n`` lines (at most ``n`` files, so a bounded window and broadcast), then only
-    lines numbered within the remaining budget of each chosen file are read. No step moves
-    more than ``n`` lines or ``n`` files per task."""
+    they hold ``n`` lines (at most ``n`` files, so a bounded window and broadcast), then the lines
+    of each are ranked up to the remaining budget. No step moves more than ``n`` lines of a file or
+    ``n`` files per task."""
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
     first_files = per_file.orderBy("file_name").limit(n)
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     budget = (first_files.withColumn("before", F.coalesce(F.sum("n_lines").over(before), F.lit(0)))
               .filter(F.col("before") < n).select("file_name", (F.lit(n) - F.col("before")).alias("budget")))
-    return (lines.join(F.broadcast(budget), "file_name")
-            .filter(F.col("line_no") <= F.col("budget")).drop("budget"))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    return (lines.join(F.broadcast(budget), "file_name").withColumn("rank", rank)
+            .filter(F.col("rank") <= n).filter(F.col("rank") <= F.col("budget")).drop("budget", "rank"))
 
 
 def sample_head(lines: DataFrame, n: int = 10_000) -> DataFrame:

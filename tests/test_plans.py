@@ -41,19 +41,17 @@ def test_merge_shuffles_each_side_once(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Python" not in plan
-    # ordinary keys: one full outer join; hot keys: one inner join; the hot-key list is broadcast
-    assert plan.count("FullOuter") == 1
+    # pairs from an inner join, the rest from anti joins: adaptive execution can split all of them
+    assert "FullOuter" not in plan and "BroadcastExchange" not in plan
     assert len(re.findall(r"SortMergeJoin .*Inner", plan)) == 1
-    assert "BroadcastExchange" in plan
+    assert len(re.findall(r"SortMergeJoin .*LeftAnti", plan)) == 2
 
 
-def test_hot_key_path_gives_the_same_rows(spark):
+def test_keys_repeated_on_either_side_give_all_pairs(spark):
     s1 = stage_source_1(feeds.feed1_records(lines_df(spark, [
         {"linkedinID": ""}, {"linkedinID": ""}, {"linkedinID": ""}, {"linkedinID": "a"}, {"linkedinID": "b"},
         {"linkedinID": "b"}])))
     s2 = stage_source_2(feeds.feed2_records(files_df(spark, [[
         {"linkedin_id": "b"}, {"linkedin_id": "b"}, {"linkedin_id": "b"}, {"linkedin_id": "c"}]])), DEFAULT_AS_OF)
-    normal = merge_canonical(s1, s2, DEFAULT_AS_OF).select("source_1_ref", "source_2_ref", "linkedin_id")
-    hot = merge_canonical(s1, s2, DEFAULT_AS_OF, hot_rows=1).select("source_1_ref", "source_2_ref", "linkedin_id")
-    assert sorted(map(tuple, normal.collect()), key=repr) == sorted(map(tuple, hot.collect()), key=repr)
-    assert hot.count() == 3 + 1 + 6 + 1
+    keys = [r.linkedin_id for r in merge_canonical(s1, s2, DEFAULT_AS_OF).select("linkedin_id").collect()]
+    assert sorted(keys) == [""] * 3 + ["a"] + ["b"] * 6 + ["c"]

@@ -1,4 +1,4 @@
-"""Properties of the merge over generated feeds: partitioning and the hot-key path never change rows."""
+"""Properties of the merge over generated feeds: partitioning never changes rows."""
 
 from __future__ import annotations
 
@@ -29,13 +29,13 @@ def test_merge_is_independent_of_layout(spark, people_1, people_2):
     s1 = stage_source_1(feeds.feed1_records(lines_df(spark, people_1)))
     s2 = stage_source_2(feeds.feed2_records(files_df(spark, [people_2])), DEFAULT_AS_OF)
 
-    def rows(a, b, hot):
-        merged = with_derived_fields(merge_canonical(a, b, DEFAULT_AS_OF, hot_rows=hot), DEFAULT_AS_OF)
+    def rows(a, b):
+        merged = with_derived_fields(merge_canonical(a, b, DEFAULT_AS_OF), DEFAULT_AS_OF)
         return sorted(map(repr, export_view(merged, keep=["source_1_ref", "source_2_ref"]).collect()))
 
-    base = rows(s1, s2, 100_000)
-    assert rows(s1.repartition(3), s2.repartition(2), 100_000) == base
-    assert rows(s1.coalesce(1), s2, 1) == base
+    base = rows(s1, s2)
+    assert rows(s1.repartition(3), s2.repartition(2)) == base
+    assert rows(s1.coalesce(1), s2) == base
     counts_1, counts_2 = {}, {}
     for p in people_1:
         if isinstance(p["linkedinID"], str):
