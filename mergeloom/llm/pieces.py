@@ -118,7 +118,9 @@ class PieceCodec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-_codec = functools.lru_cache(maxsize=2)(PieceCodec)
+@functools.lru_cache(maxsize=2)
+def _codec(model: bytes) -> PieceCodec:
+    return PieceCodec(model)
 
 
 def _list_array(parts: list[np.ndarray | None]) -> pa.Array:
