@@ -9,7 +9,6 @@ usual name in front is found too.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections import Counter
