@@ -130,7 +130,8 @@ def dedupe_by_id(entries: Column, id_of, preferred_source: str = people.SOURCE_1
     """Keep one entry per shared id; an id that the preferred feed has keeps that feed's entry.
 
     Entries are tagged with their id and a preference rank, sorted, and an entry is kept
-    when its id differs from the previous one."""
+    when its id differs from the previous one. The sorted array is bound to a lambda variable, so
+    that it is sorted once and not again for every entry."""
     tagged = F.transform(entries, lambda e: F.struct(
         id_of(e).alias("sid"),
         F.when(e["source_system"] == preferred_source, 0).otherwise(1).alias("rank"),
@@ -138,5 +139,6 @@ def dedupe_by_id(entries: Column, id_of, preferred_source: str = people.SOURCE_1
     ))
     ordered = F.array_sort(tagged, lambda a, b: F.when(a["sid"] < b["sid"], -1).when(a["sid"] > b["sid"], 1)
                            .otherwise(a["rank"] - b["rank"]))
-    kept = F.filter(ordered, lambda t, i: (i == 0) | (t["sid"] != F.get(ordered, i - 1)["sid"]))
-    return F.transform(kept, lambda t: t["entry"])
+    kept = F.transform(F.array(ordered), lambda all_: F.filter(
+        all_, lambda t, i: (i == 0) | (t["sid"] != F.get(all_, i - 1)["sid"])))
+    return F.transform(F.get(kept, F.lit(0)), lambda t: t["entry"])

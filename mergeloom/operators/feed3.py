@@ -36,7 +36,7 @@ def merge_with_feed3(merged: DataFrame, latest: DataFrame, merged_keys: DataFram
 
     Each merged row meets at most one feed 3 row, so a left join keeps the merged rows
     (adaptive execution splits a hot key on its left side) and an anti join against
-    ``merged_keys`` (the staged keys of both feeds, column ``linkedin_id``) adds the feed 3
+    ``merged_keys`` (the distinct staged keys of both feeds, column ``linkedin_id``) adds the feed 3
     slugs that meet none without building the merged rows a second time."""
     f3 = latest.select(*[F.col(c).alias("s3_" + c) for c in latest.columns])
     left = merged.join(f3, merged["linkedin_id"] == f3["s3_profile_slug"], "left")

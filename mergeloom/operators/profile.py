@@ -236,10 +236,10 @@ def top_level_values(records: DataFrame) -> DataFrame:
 
 def profile_cardinality(records: DataFrame) -> DataFrame:
     """Exact distinct non-null values per top-level field, compared as parsed JSON (object keys are
-    stored sorted, so the compact text is a canonical form)."""
+    stored sorted, so the compact text is a canonical form). Only 128-bit digests are shuffled."""
     vals = top_level_values(records)
     return vals.groupBy("source", "path").agg(
-        F.count_distinct(F.when(F.col("kind") != "NoneType", F.col("json"))).cast("bigint").alias("distinct_values"))
+        F.count_distinct(F.when(F.col("kind") != "NoneType", F.unhex(F.md5("json")))).cast("bigint").alias("distinct_values"))
 
 
 def approx_cardinality(records: DataFrame, rsd: float = 0.01) -> DataFrame:

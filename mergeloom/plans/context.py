@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
@@ -21,14 +22,18 @@ class FeedSet:
     """The raw tables in ``folder`` (``<name>.parquet``) and every layer derived from them.
 
     Layers are DataFrames, built once per instance and only planned, never executed,
-    until a job runs an action on them.
+    until a job runs an action on them. The merge reads staged feeds that were stored; a job
+    that needs only some staged columns of them names these as ``merged``, and the others are
+    neither stored nor shuffled but null in the merged rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
+                 merged: Collection[str] | None = None):
         prepare_session(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.as_of = as_of
+        self.merged = merged
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
@@ -60,6 +65,12 @@ class FeedSet:
     def records2(self) -> DataFrame:
         return feeds.feed2_records(self.files)
 
+    @cached_property
+    def unmoved_records2(self) -> DataFrame:
+        """Feed 2 records in the task that parsed their file, for jobs that take a few fields of each:
+        whole records never cross the network."""
+        return feeds.feed2_records(self.files, spread=None)
+
     @cached_property
     def staged1(self) -> DataFrame:
         return stage_source_1(self.records1)
@@ -75,11 +86,19 @@ class FeedSet:
     @cached_property
     def stored_staged1(self) -> DataFrame:
         """Staged feed 1 written once, for plans that read it from several branches."""
-        return self.store.save(self.staged1, "stg_source_1")
+        return self._stored(self.staged1, "stg_source_1")
 
     @cached_property
     def stored_staged2(self) -> DataFrame:
-        return self.store.save(self.staged2, "stg_source_2")
+        return self._stored(self.staged2, "stg_source_2")
+
+    def _stored(self, staged: DataFrame, name: str) -> DataFrame:
+        if self.merged is None:
+            return self.store.save(staged, name)
+        kept = ["record_ref", "linkedin_id", *self.merged]
+        stored = self.store.save(staged.select(*kept), f"{name}_fields", publish=False)
+        return stored.select(*[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in staged.schema])
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -97,11 +116,6 @@ class FeedSet:
     def export(self) -> DataFrame:
         return export_view(self.derived, keep=["source_1_ref", "source_2_ref"])
 
-    def both_records(self) -> DataFrame:
-        """Parsed records of both feeds: ``source_system, record_ref, v``."""
-        return (self.records1.select(F.lit("source_1").alias("source_system"), "record_ref", "v")
-                .unionByName(self.records2.select(F.lit("source_2").alias("source_system"), "record_ref", "v")))
-
     def both_staged(self) -> DataFrame:
-        """Staged rows of both feeds with their ``record_ref``."""
-        return self.staged1.unionByName(self.staged2)
+        """Staged rows of both feeds with their ``record_ref``, for jobs that take a few columns of them."""
+        return self.staged1.unionByName(stage_source_2(self.unmoved_records2, self.as_of))

@@ -26,7 +26,7 @@ SNAPSHOT_ID = 1
 
 def dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged row, history entries kept once per shared id (feed 1 preferred), with counts."""
-    c = FeedSet(spark, folder).matched
+    c = FeedSet(spark, folder, merged=["experience", "education"]).matched
     exp = F.concat(F.coalesce("s1_experience", N.empty(N.EXPERIENCE)), F.coalesce("s2_experience", N.empty(N.EXPERIENCE)))
     edu = F.concat(F.coalesce("s1_education", N.empty(N.EDUCATION)), F.coalesce("s2_education", N.empty(N.EDUCATION)))
     kept_exp = derive.dedupe_by_id(exp, derive.shared_experience_id)
@@ -38,13 +38,13 @@ def dedupe_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def years_non_overlapping(spark: SparkSession, folder: str) -> DataFrame:
     """Years of experience of every merged row as the length of the union of its dated intervals."""
-    fs = FeedSet(spark, folder)
+    fs = FeedSet(spark, folder, merged=["experience"])
     return fs.canonical.select(*REFS, derive.years_non_overlapping(F.col("experience"), fs.as_of).alias("years"))
 
 
 def classify_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Title of the most recent dated job of every merged row and its category by the keyword rules."""
-    c = FeedSet(spark, folder).canonical
+    c = FeedSet(spark, folder, merged=["experience"]).canonical
     return c.select(*REFS, derive.most_recent_title(F.col("experience")).alias("title")).withColumn(
         "primary_portfolio", derive.classify(F.col("title")))
 
@@ -55,7 +55,7 @@ def checked_cast(spark: SparkSession, folder: str) -> DataFrame:
     """One row per numeric or timestamp value of a staged record that fails its cast, with the raw text."""
     fs = FeedSet(spark, folder)
     kept1 = fs.records1.filter(N.key_source_1(F.col("v")).isNotNull())
-    kept2 = fs.records2.filter(N.key_source_2(F.col("v")).isNotNull())
+    kept2 = fs.unmoved_records2.filter(N.key_source_2(F.col("v")).isNotNull())
     return quality.checked_cast(kept1, people.SOURCE_1, ["linkedinConnections", "linkedinFollowers"],
                                 ["lastUpdated"]).unionByName(
         quality.checked_cast(kept2, people.SOURCE_2, ["connections", "followers"]))
@@ -67,7 +67,7 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     fs = FeedSet(spark, folder)
     rejects = quality.quarantine(feeds.feed1_parsed(fs.lines), fs.files.select(
         "file_name", "content", feeds.file_array("content").alias("records")),
-        fs.records1, fs.records2, N.key_source_1(F.col("v")), N.key_source_2(F.col("v")))
+        fs.records1, fs.unmoved_records2, N.key_source_1(F.col("v")), N.key_source_2(F.col("v")))
     store = TableStore(spark)
     stored = store.save(rejects, "quarantine")
     inputs = (fs.lines.filter(~F.col("line").rlike(feeds.BLANK_LINE))
@@ -87,8 +87,8 @@ def resolve_latest_non_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_n_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The merged rows of feeds 1 and 2 joined with the third feed on the slug, with priority 1, 2, 3."""
-    fs = FeedSet(spark, folder)
-    keys = fs.stored_staged1.select("linkedin_id").unionByName(fs.stored_staged2.select("linkedin_id"))
+    fs = FeedSet(spark, folder, merged=["identity", "social_metrics"])
+    keys = fs.stored_staged1.select("linkedin_id").unionByName(fs.stored_staged2.select("linkedin_id")).distinct()
     return feed3.merge_with_feed3(fs.matched, feed3.resolve_latest_non_null(fs.feed3), keys)
 
 
@@ -111,7 +111,7 @@ def _identity_pairs(fs: FeedSet) -> DataFrame:
         return F.when(text.rlike(num), text.try_cast("decimal(38,0)"))
 
     s1 = fs.records1.select(J.string(v, "linkedinID").alias("slug"), member(J.string(v, "linkedinNumID")).alias("member"))
-    s2 = fs.records2.select(J.string(v, "linkedin_id").alias("slug"),
+    s2 = fs.unmoved_records2.select(J.string(v, "linkedin_id").alias("slug"),
                             member(J.string(v, "linkedin_num_id")).alias("member"))
     s3 = fs.feed3.select(F.col("profile_slug").alias("slug"), F.col("member_num_id").cast("decimal(38,0)").alias("member"))
     return s1.unionByName(s2).unionByName(s3).filter(F.col("slug").isNotNull() & (F.col("slug") != "")).distinct()
@@ -124,7 +124,7 @@ def slug_renames(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often the two feeds disagree on each field for people found in both."""
-    return merge.field_disagreement(FeedSet(spark, folder).matched)
+    return merge.field_disagreement(FeedSet(spark, folder, merged=["identity", "location", "social_metrics"]).matched)
 
 
 # ---------------------------------------------------------------- sync with the serving store
@@ -167,13 +167,14 @@ def triage_record_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def delta_export(spark: SparkSession, folder: str, batch_size: int = 500) -> DataFrame:
     """Export rows that are new or changed since the last sync, numbered into batches of
-    ``batch_size``; each batch is written as its own folder for parallel upload."""
+    ``batch_size``; each batch is written as its own folder for parallel upload, and read back from there."""
     fs = FeedSet(spark, folder)
     store = TableStore(spark)
     selected = store.save(sync.changed_rows(_export(fs), fs.synced).select("doc_id", "sync_hash"), "delta_rows")
     batched = sync.delta_batches(sync.number_rows(selected), batch_size).select("doc_id", "sync_hash", "batch")
-    sinks.write_batches(batched, store.path("delta_batches"))
-    return batched
+    path = store.path("delta_batches")
+    sinks.write_batches(batched, path)
+    return spark.read.schema(batched.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- storage and reports
@@ -182,8 +183,9 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical rows with derived fields, stored partitioned by merge date and ordered by slug;
     returns rows per stored partition, read back from the files."""
     fs = FeedSet(spark, folder)
-    path = TableStore(spark).path("people_canonical_clustered")
-    sinks.write_clustered(fs.derived, path, utc_date(F.col("provenance.last_merged_at")))
+    path = fs.store.path("people_canonical_clustered")
+    # stored first: finding the ranges reads the rows once more, and must not merge them again
+    sinks.write_clustered(fs.store.save(fs.derived, "people_canonical"), path, utc_date(F.col("provenance.last_merged_at")))
     stored = spark.read.parquet(path)
     return stored.groupBy("merge_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
@@ -192,7 +194,7 @@ def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Feed 2 history entries with feed 1's most common industry and size for the same company name."""
     fs = FeedSet(spark, folder)
     v = F.col("v")
-    kept = fs.records2.filter(N.key_source_2(v).isNotNull())
+    kept = fs.unmoved_records2.filter(N.key_source_2(v).isNotNull())
     entries = kept.select("file_name", "record_index", F.posexplode(N._variants(v, "experience")).alias("i", "x"))
     entries = entries.select("file_name", "record_index", F.col("i").cast("int").alias("entry_index"),
                              J.string(F.col("x"), "company").alias("company_name"))
@@ -212,7 +214,7 @@ def tenure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct current and former people per company over the merged histories."""
-    return reports.company_headcount(FeedSet(spark, folder).canonical)
+    return reports.company_headcount(FeedSet(spark, folder, merged=["experience"]).canonical)
 
 
 def profile_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ def read_jsonl(spark: SparkSession, folder: str, max_bad_lines: int = 1000) -> D
 
 def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feed 2 record: file_name, record_index, linkedin_id, name, position, experience_entries."""
-    r = FeedSet(spark, folder).records2
+    r = FeedSet(spark, folder).unmoved_records2
     v = F.col("v")
     return r.select(
         "file_name", "record_index",
@@ -78,7 +78,7 @@ def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_json_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Feed 2's text fields read as text, counts cast safely, and array sizes."""
-    r = FeedSet(spark, folder).records2
+    r = FeedSet(spark, folder).unmoved_records2
     v = F.col("v")
     text_fields = ["name", "first_name", "last_name", "position", "about", "location", "city", "country_code"]
     return r.select(
@@ -101,7 +101,7 @@ def tag_errors(spark: SparkSession, folder: str) -> DataFrame:
     fs = FeedSet(spark, folder)
     errs = (fs.records1.select(F.lit(people.SOURCE_1).alias("source_system"), "record_ref",
                                N.errors_source_1(F.col("v")).alias("errs"))
-            .unionByName(fs.records2.select(F.lit(people.SOURCE_2).alias("source_system"), "record_ref",
+            .unionByName(fs.unmoved_records2.select(F.lit(people.SOURCE_2).alias("source_system"), "record_ref",
                                             N.errors_source_2(F.col("v")).alias("errs"))))
     return errs.select("source_system", "record_ref", F.posexplode("errs").alias("error_index", "e")).select(
         "source_system", "record_ref", (F.col("error_index") + 1).cast("int").alias("error_index"),
@@ -122,12 +122,12 @@ def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     return counts(fs.records1, people.SOURCE_1, N.key_source_1).unionByName(
-        counts(fs.records2, people.SOURCE_2, N.key_source_2))
+        counts(fs.unmoved_records2, people.SOURCE_2, N.key_source_2))
 
 
 def clean_names(spark: SparkSession, folder: str) -> DataFrame:
     """Feed 2 names: whitespace runs collapsed and trimmed for the full name, first and last only trimmed."""
-    r = FeedSet(spark, folder).records2
+    r = FeedSet(spark, folder).unmoved_records2
     v = F.col("v")
     raw = J.text(v, "name")
     return r.select(
@@ -182,7 +182,7 @@ def parse_experience(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every kept feed 2 record's experience array."""
     fs = FeedSet(spark, folder)
     v = F.col("v")
-    kept = fs.records2.filter(N.key_source_2(v).isNotNull())
+    kept = fs.unmoved_records2.filter(N.key_source_2(v).isNotNull())
     rows = kept.select("file_name", "record_index", F.posexplode(N._variants(v, "experience")).alias("i", "x"))
     return rows.select("file_name", "record_index", F.col("i").cast("int").alias("entry_index"),
                        N.experience_entry(F.col("x")).alias("e")).select(
@@ -197,7 +197,7 @@ def normalize_education(spark: SparkSession, folder: str) -> DataFrame:
     e1 = fs.records1.filter(N.key_source_1(v).isNotNull()).select(
         F.lit(people.SOURCE_1).alias("source_system"), "record_ref",
         F.posexplode(N.education_source_1(v)).alias("entry_index", "e"))
-    e2 = fs.records2.filter(N.key_source_2(v).isNotNull()).select(
+    e2 = fs.unmoved_records2.filter(N.key_source_2(v).isNotNull()).select(
         F.lit(people.SOURCE_2).alias("source_system"), "record_ref",
         F.posexplode(N.education_source_2(v)).alias("entry_index", "e"))
     return e1.unionByName(e2).select(
@@ -209,7 +209,7 @@ def parse_certifications(spark: SparkSession, folder: str) -> DataFrame:
     """One row per certification of every staged feed 2 record: title, issuer and credential id."""
     fs = FeedSet(spark, folder)
     v = F.col("v")
-    rows = fs.records2.filter(N.key_source_2(v).isNotNull()).select(
+    rows = fs.unmoved_records2.filter(N.key_source_2(v).isNotNull()).select(
         "file_name", "record_index", F.posexplode(N.parse_certifications(v)).alias("entry_index", "c"))
     return rows.select("file_name", "record_index", F.col("entry_index").cast("int").alias("entry_index"),
                        "c.title", "c.issuing_org", "c.issue_date", "c.credential_id")
@@ -284,29 +284,30 @@ def export_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The merged rows of both staged feeds, named by their source references, with key and hashed canonical id."""
-    return FeedSet(spark, folder).canonical.select(*REFS, "linkedin_id", "canonical_id")
+    return FeedSet(spark, folder, merged=[]).canonical.select(*REFS, "linkedin_id", "canonical_id")
 
 
 def resolve_by_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Identity and location fields of every merged row, feed 1 first unless null."""
-    c = FeedSet(spark, folder).canonical
+    c = FeedSet(spark, folder, merged=["identity", "location"]).canonical
     return c.select(*REFS, "identity.*", "location.display_string", "location.locality", "location.country_code",
                     "location.country", "location.region", "location.location_ids")
 
 
 def resolve_by_recency(spark: SparkSession, folder: str) -> DataFrame:
     """Connections and followers of every merged row, by observation time."""
-    return FeedSet(spark, folder).canonical.select(*REFS, "social_metrics.*")
+    return FeedSet(spark, folder, merged=["social_metrics"]).canonical.select(*REFS, "social_metrics.*")
 
 
 def concat_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Identity lineage and normalization errors of every merged row, feed 1 first, duplicates kept."""
-    return FeedSet(spark, folder).canonical.select(*REFS, "identity_sources", "normalization_errors")
+    columns = ["identity_sources", "normalization_errors"]
+    return FeedSet(spark, folder, merged=columns).canonical.select(*REFS, *columns)
 
 
 def union_distinct_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and counts of the history entries kept by the distinct union of both feeds."""
-    c = FeedSet(spark, folder).canonical
+    c = FeedSet(spark, folder, merged=["experience", "education"]).canonical
     return c.select(
         *REFS,
         F.array_sort(F.transform("experience", lambda e: e["experience_id"])).alias("experience_ids"),
@@ -318,25 +319,25 @@ def union_distinct_structs(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted, case-sensitive distinct skills of every merged row."""
-    return FeedSet(spark, folder).canonical.select(*REFS, "skills")
+    return FeedSet(spark, folder, merged=["skills"]).canonical.select(*REFS, "skills")
 
 
 def carry_exclusive(spark: SparkSession, folder: str) -> DataFrame:
     """Certification count from feed 2 and the seven signals from feed 1 of every merged row."""
-    c = FeedSet(spark, folder).canonical
+    c = FeedSet(spark, folder, merged=["certifications", "computed_signals"]).canonical
     return N.flatten_structs(c.select(*REFS, F.array_size("certifications").cast("int").alias("certifications_count"),
                                       "computed_signals"), ["computed_signals"])
 
 
 def build_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """Contributing feeds, their ids and timestamps, merge times, version and document id of every merged row."""
-    c = FeedSet(spark, folder).canonical
+    c = FeedSet(spark, folder, merged=["source_id", "last_updated"]).canonical
     return c.select(*REFS, "provenance.*", F.col("sync_metadata.firestore_doc_id").alias("firestore_doc_id"))
 
 
 def last_modified(spark: SparkSession, folder: str) -> DataFrame:
     """Last-modified time of every merged row: the latest of both feed timestamps and the merge time."""
-    c = FeedSet(spark, folder).canonical
+    c = FeedSet(spark, folder, merged=["last_updated"]).canonical
     return c.select(*REFS, last_modified_of(F.col("provenance")).alias("last_modified_at"))
 
 
@@ -352,14 +353,14 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     fs = FeedSet(spark, folder)
     return audit.validate_source(fs.records1, people.SOURCE_1, "linkedinID", "fullName", "experienceList",
                                  "lastUpdated").unionByName(
-        audit.validate_source(fs.records2, people.SOURCE_2, "linkedin_id", "name", "experience"))
+        audit.validate_source(fs.unmoved_records2, people.SOURCE_2, "linkedin_id", "name", "experience"))
 
 
 def _key_groups(fs: FeedSet) -> DataFrame:
     v = F.col("v")
     return merge_stats.key_groups(
         merge_stats.record_keys(fs.records1, N.key_source_1(v), N.errors_source_1(v)),
-        merge_stats.record_keys(fs.records2, N.key_source_2(v), N.errors_source_2(v)))
+        merge_stats.record_keys(fs.unmoved_records2, N.key_source_2(v), N.errors_source_2(v)))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,7 +389,8 @@ def error_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_with_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical rows with at least one normalization error, with their error count."""
-    return audit.rows_with_errors(FeedSet(spark, folder).canonical).select(*REFS, "linkedin_id", "error_count")
+    c = FeedSet(spark, folder, merged=["normalization_errors"]).canonical
+    return audit.rows_with_errors(c).select(*REFS, "linkedin_id", "error_count")
 
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,4 +402,4 @@ def key_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys only in feed 1, only in feed 2 and in both, before any merge."""
     fs = FeedSet(spark, folder)
     return audit.key_overlap(fs.records1.select(N.key_source_1(F.col("v")).alias("key")),
-                             fs.records2.select(N.key_source_2(F.col("v")).alias("key")))
+                             fs.unmoved_records2.select(N.key_source_2(F.col("v")).alias("key")))

@@ -63,8 +63,7 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, files: DataFrame, as_of:
     store.publish(s1, "stg_source_1")
     raw1 = obs1.get
 
-    canonical = store.save(merge_canonical(s1, s2, as_of), "people_canonical")
-    derived = store.save(with_derived_fields(canonical, as_of), "people_canonical")
+    derived = store.save(with_derived_fields(merge_canonical(s1, s2, as_of), as_of), "people_canonical")
     export = export_view(derived)
     export.createOrReplaceTempView("firestore_export")
 

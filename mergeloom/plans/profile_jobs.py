@@ -9,20 +9,25 @@ from mergeloom import people
 from mergeloom.operators import profile as P
 from mergeloom.plans.context import FeedSet
 from mergeloom.session import TableStore
-from mergeloom.sources import sampling
+from mergeloom.sources import feeds, sampling
 
 
-def profile_records(fs: FeedSet) -> DataFrame:
+def profile_records(records1: DataFrame, records2: DataFrame) -> DataFrame:
     """Both feeds' parsed records with a source name and their record order (file, then position)."""
-    r1 = fs.records1.select(F.lit(people.SOURCE_1).alias("source"), "record_ref",
+    r1 = records1.select(F.lit(people.SOURCE_1).alias("source"), "record_ref",
                             F.col("file_name").alias("ord_file"), F.col("line_no").alias("ord_pos"), "v")
-    r2 = fs.records2.select(F.lit(people.SOURCE_2).alias("source"), "record_ref",
+    r2 = records2.select(F.lit(people.SOURCE_2).alias("source"), "record_ref",
                             F.col("file_name").alias("ord_file"), F.col("record_index").alias("ord_pos"), "v")
     return r1.unionByName(r2)
 
 
+def _all_records(spark: SparkSession, folder: str) -> DataFrame:
+    fs = FeedSet(spark, folder)
+    return profile_records(fs.records1, fs.records2)
+
+
 def _paths(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    records = profile_records(FeedSet(spark, folder))
+    records = _all_records(spark, folder)
     return records, P.explode_json_paths(records)
 
 
@@ -100,38 +105,32 @@ def profile_tables(records: DataFrame, store: TableStore, prefix: str = "") -> D
 def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: records, top-level fields, issues and the top issue; the path profiles, issue lists
     and top five issues per feed are saved as tables."""
-    records = profile_records(FeedSet(spark, folder))
+    records = _all_records(spark, folder)
     return profile_tables(records, TableStore(spark))
 
 
 def sampled_profile(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """The same profile over the samples: feed 1's first 10,000 lines and feed 2's 50-file,
-    200-record draw. Output as :func:`profile_sources`."""
+    200-record draw; nothing else is parsed. Output as :func:`profile_sources`."""
     fs = FeedSet(spark, folder)
-    records = profile_records(fs)
-    head = sampling.sample_head(fs.lines).select("line_id")
-    two = sampling.sample_two_stage(fs.files, seed=seed)
-    s1 = records.filter(F.col("source") == people.SOURCE_1).join(
-        head.select(F.col("line_id").cast("string").alias("record_ref")), "record_ref", "left_semi")
-    s2 = records.filter(F.col("source") == people.SOURCE_2).join(
-        two.select(F.concat("file_name", F.lit("#"), F.col("record_index").cast("string")).alias("record_ref")),
-        "record_ref", "left_semi")
-    return profile_tables(s1.unionByName(s2), TableStore(spark), prefix="sample_")
+    records = profile_records(feeds.feed1_records(sampling.head_lines(fs.lines)),
+                              sampling.two_stage_records(fs.files, seed=seed))
+    return profile_tables(records, TableStore(spark), prefix="sample_")
 
 
 def profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct non-null values of every top-level field per feed."""
-    return P.profile_cardinality(profile_records(FeedSet(spark, folder)))
+    return P.profile_cardinality(_all_records(spark, folder))
 
 
 def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-null values of every top-level field per feed."""
-    return P.approx_cardinality(profile_records(FeedSet(spark, folder)))
+    return P.approx_cardinality(_all_records(spark, folder))
 
 
 def value_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Shape patterns of every top-level string field per feed, with their record counts."""
-    return P.value_patterns(profile_records(FeedSet(spark, folder)))
+    return P.value_patterns(_all_records(spark, folder))
 
 
 def sample_head(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:

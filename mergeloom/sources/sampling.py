@@ -36,14 +36,19 @@ def sample_head(lines: DataFrame, n: int = 10_000) -> DataFrame:
     return feeds.feed1_parsed(head).filter(F.col("v").isNotNull()).select("line_id", "v")
 
 
-def sample_two_stage(files: DataFrame, files_n: int = 50, per_file: int = 200, seed: int = 42) -> DataFrame:
+def two_stage_records(files: DataFrame, files_n: int = 50, per_file: int = 200, seed: int = 42) -> DataFrame:
     """Up to ``files_n`` files chosen by a seeded hash, then up to ``per_file`` records of each, also by
-    a seeded hash: ``file_name, record_index``. The same seed and input give the same rows."""
+    a seeded hash, as parsed records. Only the chosen files are parsed. The same seed and input give
+    the same rows."""
     chosen = (files.select("file_name", F.xxhash64("file_name", F.lit(seed)).alias("h"))
               .orderBy("h", "file_name").limit(files_n).select("file_name"))
     # at most files_n names: a broadcast of proven size
     picked = feeds.feed2_records(files.join(F.broadcast(chosen), "file_name", "left_semi"), spread=None)
     rank = F.xxhash64("file_name", "record_index", F.lit(seed))
     w = Window.partitionBy("file_name").orderBy(rank, "record_index")
-    return (picked.select("file_name", "record_index", F.row_number().over(w).alias("n"))
-            .filter(F.col("n") <= per_file).select("file_name", "record_index"))
+    return picked.withColumn("n", F.row_number().over(w)).filter(F.col("n") <= per_file).drop("n")
+
+
+def sample_two_stage(files: DataFrame, files_n: int = 50, per_file: int = 200, seed: int = 42) -> DataFrame:
+    """``file_name, record_index`` of the records that :func:`two_stage_records` draws."""
+    return two_stage_records(files, files_n, per_file, seed).select("file_name", "record_index")
