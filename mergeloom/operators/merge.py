@@ -3,8 +3,8 @@
 ``match_sources`` pairs feed 1 and feed 2 rows with exactly equal keys and keeps the
 unmatched rows of both sides: the rows of a full outer join. One key ('' for private
 profiles) may hold a large share of a feed, and a full outer sort-merge join sends every
-row of a key to one task, so keys above a row threshold are routed around that join
-(see :func:`match_sources`); every other row is shuffled exactly once.
+row of a key to one task, so the rows come from an inner and two anti joins instead, which
+adaptive execution can split (see :func:`match_sources`).
 
 The merged frame keeps each side's staged columns under ``s1_`` and ``s2_`` prefixes;
 the rule functions below turn them into canonical columns.
