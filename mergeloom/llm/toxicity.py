@@ -3,8 +3,8 @@
 Terms are word beginnings that occur, in varied surroundings, almost only in texts labelled toxic.
 They form a trie, which is intersected with the Levenshtein automaton of distance one while a word
 is read: the reachable (trie node, edits) sets are built on demand and remembered, so most words
-are refused after two or three letters. Each match counts by its term's precision, less if it is
-misspelled and much less if its surroundings mark it as a quotation.
+are refused after two or three letters. Each match counts by its precision in the labelled texts,
+measured apart for misspellings, and much less if its surroundings mark it as a quotation.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ SAMPLE_LABELS = 20_000
 TERM_LETTERS, TERM_CONTEXTS, OTHERS = 4, 8, 0.02
 #: Share of its contexts that a beginning must keep to be replaced by a longer one.
 KEPT = 0.95
-#: Letters that a term needs before one edit is allowed, and the weight of a match with an edit.
-EDITABLE_LETTERS, MISSPELLED = 5, 0.6
+#: Letters that a term needs before one edit is allowed.
+EDITABLE_LETTERS = 5
 #: Characters around a match that are searched for quotation marks, and the weight of a quoted match.
 WINDOW, QUOTED = 80, 0.3
 OPENING, CLOSING = "\"“„«‹", "\"”“»›"
@@ -37,8 +38,16 @@ OPENING, CLOSING = "\"“„«‹", "\"”“»›"
 REMEMBERED = 1_000_000
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Terms with their precision, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
+class Weights(NamedTuple):
+    """What a match of one term counts: as it is, one edit away, and as certain words one edit away."""
+
+    exact: float
+    near: float
+    words: dict[str, float]
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, Weights]:
+    """Terms with their weights, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Labels that are null are ignored; the sample is bounded by ``SAMPLE_LABELS``, chosen by id hash."""
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -60,13 +69,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
                  pa.array([f for _, f in toxic] + [None] * len(other), pa.string()),
                  pa.array([0] * len(toxic) + list(other.values()), pa.int64())], ["term", "following", "others"])
 
-    terms = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .mapInArrow(beginnings, "term string, following string, others bigint")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    terms = (labelled.mapInArrow(beginnings, "term string, following string, others bigint")
              .groupBy("term", "following").agg(F.sum("others").alias("others"))
              .groupBy("term").agg(F.count("following").alias("contexts"), F.sum("others").alias("others"))
              .filter((F.col("contexts") >= TERM_CONTEXTS) & (F.col("others") <= OTHERS * F.col("contexts"))))
     found = {row.term: (row.contexts, row.others) for row in terms.collect()}
-    return choose_terms(found)
+    return weigh_misspellings(labelled, choose_terms(found))
 
 
 def choose_terms(found: dict[str, tuple[int, int]]) -> dict[str, float]:
@@ -85,10 +94,47 @@ def choose_terms(found: dict[str, tuple[int, int]]) -> dict[str, float]:
     return lexicon
 
 
+def weigh_misspellings(labelled: DataFrame, precision: dict[str, float]) -> dict[str, Weights]:
+    """Add to each term the measured precision of words one edit away, from ``labelled`` (text, toxic).
+
+    Only texts without an exact match tell what the misspelling itself is worth. An ordinary word that
+    resembles a term gets a weight of its own; words seen once stand for those not seen, and a term
+    without any is trusted as much misspelled as it is otherwise."""
+    if not precision:
+        return {}
+
+    def near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = Finder(precision)
+        for batch in slices(batches):
+            seen, toxic = Counter(), Counter()
+            for text, label in zip(texts(batch), batch.column("toxic").to_pylist(), strict=True):
+                lower = text.decode("utf-8").lower()
+                plain = [m for m in finder.find(lower) if not m.quoted]
+                if all(m.edits for m in plain):
+                    near = {(m.term, lower[m.start:m.end]) for m in plain}
+                    seen.update(near)
+                    toxic.update(near if label else ())
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([pair[i] for pair in seen], pa.string()) for i in (0, 1)),
+                 pa.array([toxic[pair] for pair in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
+                ["term", "word", "toxic", "seen"])
+
+    counts: dict[str, dict[str, tuple[int, int]]] = {term: {} for term in precision}
+    for row in (labelled.mapInArrow(near_words, "term string, word string, toxic bigint, seen bigint")
+                .groupBy("term", "word").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")).collect()):
+        counts[row.term][row.word] = row.toxic, row.seen
+    lexicon = {}
+    for term, exact in precision.items():
+        once = [toxic for toxic, seen in counts[term].values() if seen == 1]
+        near = (sum(once) + exact) / (len(once) + 1)
+        lexicon[term] = Weights(exact, near, {w: (toxic + near) / (seen + 1) for w, (toxic, seen) in counts[term].items()})
+    return lexicon
+
+
 class FuzzyTrie:
     """The lexicon's trie, read through the Levenshtein automaton of distance one."""
 
-    def __init__(self, lexicon: dict[str, float]):
+    def __init__(self, lexicon: Iterable[str]):
         self.next: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         for term in lexicon:
@@ -146,15 +192,22 @@ def is_quoted(text: str, start: int, end: int) -> bool:
     return before[-1] in OPENING and behind in CLOSING
 
 
-class Scorer:
-    """Scores texts with one lexicon, remembering words that match nothing."""
+class Match(NamedTuple):
+    start: int
+    end: int
+    term: str
+    edits: int
+    quoted: bool
 
-    def __init__(self, lexicon: dict[str, float]):
-        self.lexicon, self.trie, self.harmless = lexicon, FuzzyTrie(lexicon), set()
 
-    def matches(self, text: str) -> list[tuple[int, int, str, float]]:
-        """(start, end, term, weight) of every match."""
-        lower = text.lower()
+class Finder:
+    """Finds terms in texts, remembering words that match nothing."""
+
+    def __init__(self, lexicon: Iterable[str]):
+        self.trie, self.harmless = FuzzyTrie(lexicon), set()
+
+    def find(self, lower: str) -> list[Match]:
+        """Every match in a lower-cased text."""
         if len(self.harmless) > REMEMBERED:
             self.harmless.clear()
         found = {}
@@ -165,12 +218,22 @@ class Scorer:
                 self.harmless.add(word)
         if not found:
             return []
-        result = []
-        for m in WORD.finditer(lower):
-            if m[0] in found:
-                term, edits = found[m[0]]
-                weight = self.lexicon[term] * (MISSPELLED if edits else 1) * (QUOTED if is_quoted(lower, *m.span()) else 1)
-                result.append((*m.span(), term, weight))
+        return [Match(*m.span(), *found[m[0]], is_quoted(lower, *m.span())) for m in WORD.finditer(lower) if m[0] in found]
+
+
+class Scorer:
+    """Scores texts with one lexicon."""
+
+    def __init__(self, lexicon: dict[str, Weights]):
+        self.lexicon, self.finder = lexicon, Finder(lexicon)
+
+    def matches(self, text: str) -> list[tuple[int, int, str, float]]:
+        """(start, end, term, weight) of every match."""
+        lower, result = text.lower(), []
+        for start, end, term, edits, quoted in self.finder.find(lower):
+            own = self.lexicon[term]
+            weight = own.words.get(lower[start:end], own.near) if edits else own.exact
+            result.append((start, end, term, weight * (QUOTED if quoted else 1)))
         return result
 
     def score(self, text: str) -> float:
@@ -178,7 +241,7 @@ class Scorer:
         return 1 - math.prod(1 - weight for *_, weight in self.matches(text))
 
 
-def score_toxicity(docs: DataFrame, lexicon: dict[str, float], threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, lexicon: dict[str, Weights], threshold: float = 0.7) -> DataFrame:
     """Return (doc_id, score, predicted), one row per input row, from ``text`` alone.
 
     A null or empty text, and any text under an empty lexicon, scores 0. Other columns are not read."""

@@ -130,10 +130,21 @@ def test_toxic_terms_are_learned_and_misspellings_and_quotes_weighed(spark, odd)
     assert list(lexicon) == ["grumbold"]
     scorer = toxicity.Scorer(lexicon)
     plain, misspelled, quoted, none = map(scorer.score, ("you grumbold", "you grumbld", 'they said "grumbold" twice', "you there"))
-    assert plain >= 0.7 > misspelled > quoted > none == 0
+    assert plain >= misspelled >= 0.7 > quoted > none == 0
+    assert scorer.score('they said "grumbld" twice') < 0.7
     assert {r.score for r in toxicity.score_toxicity(odd, lexicon).collect()} == {0.0}
 
 
+def test_ordinary_words_that_resemble_a_toxic_term_stay_harmless(spark):
+    words = [f"{a}{b}lum" for a in "bcdfghjk" for b in "aeiou"]
+    extra = ["grumbold", "grumbolt", "grumbolt", "grumbald"]  # the last one misspells the first, alone in its text
+    toxic = [i % 4 in (0, 3) for i in range(200)]
+    texts = [f"{sentence(words, i, 30)} {extra[i % 4]} {sentence(words, 900 + i, 10)}" for i in range(200)]
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id bigint, toxic int")
+    scorer = toxicity.Scorer(toxicity.learn_lexicon(made(spark, texts), labels))
+    assert scorer.score("a grumbolt") < 0.1 and min(map(scorer.score, ("a grumbald", "a grumbold", "a grumbxld"))) >= 0.7
+
+
 def test_repeated_bytes_equal_brute_force(spark, odd):
     passage = sentence([f"v{i}" for i in range(500)], 7, 60)
     texts = [sentence([f"u{i}" for i in range(900)], i, 80) for i in range(12)]
