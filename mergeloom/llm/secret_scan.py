@@ -3,8 +3,8 @@
 The patterns find credentials by their surroundings or prefix. Their values, labelled by kind,
 train one probabilistic automaton each: a prefix tree of the values whose states are merged when
 their counts are statistically compatible (Hoeffding's bound). Every other credential-like run of
-characters is then scored by how likely each format produces it, so that a key pasted without its
-usual name in front is found too.
+characters, and every part of it between separators, is then scored by how likely each format produces
+it, so that a key pasted without its usual name in front, or inside an address, is found too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ KINDS = {
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: A run of hexadecimal digits of the least length, to skip the many single letters in prose.
 LONG_HEX = re.compile(r"[0-9a-f]{16,}")
-#: What may be a credential: a long run of its characters that is not made of letters alone.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters of credentials, and those among them that may also part one from a name or path around it.
+CHARACTERS, SEPARATOR = "[A-Za-z0-9+/_.=-]", re.compile(r"[+/_.=-]")
 #: Bound of the labelled sample: values per kind.
 SAMPLE_VALUES = 2_000
 #: Confidence parameter of the compatibility test, and the share of labelled values that may score below the threshold.
@@ -55,10 +56,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 class Automaton:
-    """A probabilistic automaton: per state, counts of the next symbol (``""`` ends) and its target."""
+    """A probabilistic automaton: per state, counts of the next symbol (``""`` ends) and its target.
 
-    def __init__(self, counts: list[Counter], targets: list[dict[str, int]], threshold: float = -math.inf):
-        self.counts, self.targets, self.threshold = counts, targets, threshold
+    ``shortest`` is the least length of a value, and ``prose`` the log10 probability of each byte after
+    each other one in ordinary text, which a value without digits must resemble less than the format."""
+
+    def __init__(self, counts: list[Counter], targets: list[dict[str, int]], threshold: float = -math.inf, shortest: int = 1):
+        self.counts, self.targets, self.threshold, self.shortest = counts, targets, threshold, shortest
+        self.totals = [c.total() for c in counts]
+        self.prose: np.ndarray | None = None
 
     def likelihood(self, value: str) -> float:
         """Mean log10 probability of a symbol, the end included; minus infinity where no path exists."""
@@ -67,10 +73,30 @@ class Automaton:
             seen = self.counts[state].get(symbol, 0)
             if not seen:
                 return -math.inf
-            total += math.log10(seen / self.counts[state].total())
+            total += math.log10(seen / self.totals[state])
             state = self.targets[state].get(symbol, 0)
         return total / (len(value) + 1)
 
+    def accepted(self, run: str, start: int, cuts: set[int]) -> Iterator[tuple[int, float]]:
+        """(end, likelihood) of each value of this format that begins at ``start`` and ends at a cut."""
+        state, total = 0, 0.0
+        for at in range(start, len(run) + 1):
+            if at in cuts and (last := self.counts[state].get("", 0)):
+                score = (total + math.log10(last / self.totals[state])) / (at - start + 1)
+                if score >= self.threshold and not self._is_prose(run[start:at], score):
+                    yield at, score
+            seen = self.counts[state].get(run[at:at + 1], 0) if at < len(run) else 0
+            if not seen:
+                return
+            total += math.log10(seen / self.totals[state])
+            state = self.targets[state].get(run[at], 0)
+
+    def _is_prose(self, value: str, score: float) -> bool:
+        if self.prose is None or any(c.isdigit() for c in value):
+            return False
+        letters = np.frombuffer(f" {value.lower()} ".encode(), np.uint8)
+        return float(self.prose[letters[:-1], letters[1:]].mean()) >= score
+
 
 def _compatible(counts: list[Counter], targets: list[dict[str, int]], a: int, b: int) -> bool:
     """Whether two states, and those that follow them, have frequencies that chance alone may tell apart."""
@@ -133,7 +159,7 @@ def learn_format(values: Iterable[str]) -> Automaton:
         for state in level:
             targets[state] = {symbol: moved.get(t, t) for symbol, t in targets[state].items()}
         level = kept
-    automaton = Automaton(counts, targets)
+    automaton = Automaton(counts, targets, shortest=min(map(len, values), default=1))
     scores = sorted(map(automaton.likelihood, values))
     if scores:
         automaton.threshold = scores[int(MISSED * len(scores))]
@@ -144,36 +170,76 @@ def learn_formats(docs: DataFrame) -> dict[str, Automaton]:
     """One automaton per kind, from the values that the patterns find in ``docs``.
 
     The sample is bounded: of ``SAMPLE_VALUES`` groups by hash, the value with the smallest hash per
-    kind, so that a value repeated in many copies counts once."""
+    kind, so that a value repeated in many copies counts once. Pairs of bytes outside these values are
+    counted over all texts, as a picture of ordinary prose."""
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = sorted({(kind, value) for t in texts(batch) for *_, kind, value in pattern_spans(t.decode("utf-8"))})
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)],
-                                             ["kind", "value"])
+            found, prose = set(), []
+            for text in texts(batch):
+                if spans := pattern_spans(decoded := text.decode("utf-8")):
+                    found.update((kind, value) for *_, kind, value in spans)
+                    text = redact(decoded, [(start, end, " ") for start, end, *_ in spans]).encode("utf-8")
+                prose.append(text)
+            pairs = np.frombuffer(b" ".join(prose).lower(), np.uint8).astype(np.uint16)
+            pairs = np.bincount((pairs[:-1] << 8) | pairs[1:], minlength=1 << 16)
+            filled, found = np.flatnonzero(pairs), sorted(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[0] for f in found] + [None] * len(filled), pa.string()),
+                 pa.array([f[1] for f in found] + list(map(str, filled.tolist())), pa.string()),
+                 pa.array([1] * len(found) + pairs[filled].tolist(), pa.int64())], ["kind", "value", "n"])
 
-    rows = (docs.select("text").mapInArrow(label, "kind string, value string")
+    slot = F.when(F.col("kind").isNull(), F.col("value").cast("long")).otherwise(F.pmod("hash", F.lit(SAMPLE_VALUES)))
+    rows = (docs.select("text").mapInArrow(label, "kind string, value string, n bigint")
             .withColumn("hash", F.xxhash64("value"))
-            .groupBy("kind", F.pmod("hash", F.lit(SAMPLE_VALUES)).alias("slot"))
-            .agg(F.min_by("value", "hash").alias("value")).collect())
+            .groupBy("kind", slot.alias("slot"))
+            .agg(F.min_by("value", "hash").alias("value"), F.sum("n").alias("n")).collect())
     by_kind: dict[str, list[str]] = {}
+    prose = np.ones((256, 256))
     for row in rows:
-        by_kind.setdefault(row.kind, []).append(row.value)
-    return {kind: learn_format(by_kind[kind]) for kind in KINDS if kind in by_kind}
+        if row.kind is None:
+            prose[divmod(row.slot, 256)] += row.n
+        else:
+            by_kind.setdefault(row.kind, []).append(row.value)
+    prose = np.log10(prose / prose.sum(axis=1, keepdims=True)).astype(np.float32)
+    formats = {kind: learn_format(by_kind[kind]) for kind in KINDS if kind in by_kind}
+    for automaton in formats.values():
+        automaton.prose = prose
+    return formats
+
+
+def learned_spans(formats: dict[str, Automaton], run: str, taken: list[tuple[int, int]]) -> list[Span]:
+    """Parts of a run of credential characters that a format accepts, under the likeliest one's kind.
+
+    A part begins and ends at the run's ends or beside separators and leaves out the places ``taken``;
+    of parts that overlap, the longest counts."""
+    cuts = {0, len(run)}.union(*(m.span() for m in SEPARATOR.finditer(run)))
+    fits: dict[tuple[int, int], tuple[float, str]] = {}
+    for start in cuts:
+        for kind, automaton in formats.items():
+            for end, score in automaton.accepted(run, start, cuts):
+                fits[start, end] = max(fits.get((start, end), (-math.inf, "")), (score, kind))
+    found: list[Span] = []
+    free = bytearray(b"1" * len(run))
+    for start, end in taken:
+        free[start:end] = b"0" * (end - start)
+    for start, end in sorted(fits, key=lambda s: (s[0] - s[1], s[0])):
+        if b"0" not in free[start:end]:
+            free[start:end] = b"0" * (end - start)
+            found.append((start, end, fits[start, end][1]))
+    return found
 
 
 def secret_spans(formats: dict[str, Automaton], text: str) -> tuple[list[Span], list[Span]]:
-    """(pattern spans, all spans) of a text: the latter with candidates that a learned format
-    accepts and that overlap no pattern span, under the likeliest format's kind."""
+    """(pattern spans, all spans) of a text: the latter with what the learned formats accept between
+    the pattern spans."""
     base = [(start, end, kind) for start, end, kind, _ in pattern_spans(text)]
     added = []
-    for match in CANDIDATE.finditer(text):
-        value = match[0]
-        if value.isalpha() or any(s < match.end() and match.start() < e for s, e, _ in base):
-            continue
-        scores = {kind: (f.likelihood(value), f.threshold) for kind, f in formats.items()}
-        fits = [(score, kind) for kind, (score, least) in scores.items() if score >= least and score > -math.inf]
-        if fits:
-            added.append((match.start(), match.end(), max(fits)[1]))
+    if formats:
+        least = min(f.shortest for f in formats.values())
+        for match in re.finditer(f"{CHARACTERS}{{{least},}}", text):
+            at = match.start()
+            taken = [(max(s - at, 0), min(e, match.end()) - at) for s, e, _ in base if s < match.end() and at < e]
+            added += [(at + start, at + end, kind) for start, end, kind in learned_spans(formats, match[0], taken)]
     order = list(KINDS)
     return base, sorted(base + added, key=lambda s: (s[0], order.index(s[2])))
 

@@ -89,6 +89,25 @@ def test_secrets_by_pattern_and_by_learned_format(spark, odd):
     assert rows_by_id(secret_scan.redact_secrets(odd, {}))[0].text is None
 
 
+def test_secrets_are_found_inside_longer_runs_and_in_every_learned_shape(spark):
+    digits = random.Random(4)
+
+    def keys(letters, n):  # made up for the test
+        return ["".join(digits.choice(letters) for _ in range(n)) for _ in range(300)]
+
+    long, short, plain = keys("ABCDEFGHJKLMNPQRST23456789", 24), keys("uvwxyz23456789", 13), keys("bcdfghjklmnpqrstvwxz", 20)
+    dotted = [f"{a[:10]}.{a[10:]}" for a in keys("UVWXYZ23456789", 20)]
+    hidden = [f"AWS_KEY={long[0]}", f"see https://host.example/a?sig={long[1]}&b=1", f"host/path/{long[2]}/x", f"so {short[0]}.",
+              f"so {dotted[0]} it", f"so {plain[0]} it"]
+    prose = ["the responsibilities of administrators and the characteristics of misunderstandings " * 20]
+    docs = made(spark, hidden + prose + [f"token = {k}" for kind in (long, short, plain, dotted) for k in kind[3:]])
+    clean = rows_by_id(secret_scan.redact_secrets(docs, secret_scan.learn_formats(docs)))
+    assert [clean[i].text for i in range(6)] == [
+        "AWS_KEY=[assign]", "see https://host.example/a?sig=[assign]&b=1", "host/path/[assign]/x", "so [assign].",
+        "so [assign] it", "so [assign] it"]
+    assert clean[6].text == prose[0]
+
+
 def test_contamination_is_found_in_paraphrase_and_not_elsewhere(spark, odd):
     words = [f"w{i}" for i in range(2000)]
     items = [sentence(words, i, 30) for i in range(20)]
