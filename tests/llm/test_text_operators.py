@@ -124,6 +124,21 @@ def test_contamination_is_found_in_paraphrase_and_not_elsewhere(spark, odd):
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    pick = random.Random(5)
+    han = ["".join(chr(0x4e00 + pick.randrange(3000)) for _ in range(40)) for _ in range(6)]
+    items = ["Who wrote Faust?", han[0], han[1][:7] + "？", "ใครเขียนเรื่องนี้", "«Où est—la gare»", "?!"]
+    changed = han[0][:9] + "一" + han[0][10:]
+    texts = ["Tell me: who wrote “Faust”… now", f"{han[2]}{changed}{han[3]}", f"{han[4]}，{han[1][:7]}。{han[5]}", "เขาถามว่าใครเขียนเรื่องนี้ครับ",
+             "où est la gare", "who once wrote faust", han[1][:3] + han[2] + han[1][3:7], "who wrote", "faust"]
+    docs = made(spark, texts)
+    for chosen in (range(6), (0, 2, 3, 4, 5)):  # with and without an item that is long enough for paraphrases
+        benchmark = spark.createDataFrame([(i, items[i]) for i in chosen], "item_id bigint, text string")
+        found = {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, benchmark).collect()}
+        assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4)} - ({(1, 1)} if 1 not in chosen else set())
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 5, 6, 7, 8]
+
+
 def test_common_subsequence():
     pick = random.Random(2)
     for _ in range(50):
