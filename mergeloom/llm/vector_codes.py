@@ -27,12 +27,10 @@ LARGEST = 1 << 26
 ROWS, PAIRS = 8_192, 1 << 18
 
 
-def whole_numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(rows kept, their components as integers ``floor(256 * x)``) of a column of equally long vectors."""
-    kept = np.flatnonzero(pc.is_valid(column).to_numpy(zero_copy_only=False))
-    flat = pc.list_flatten(column.take(pa.array(kept)))
-    values = flat.cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(kept), -1)
-    return kept, np.clip(np.floor(values * SCALE), -LARGEST, LARGEST).astype(np.int64)
+def whole_numbers(column: pa.Array, size: int) -> np.ndarray:
+    """Vectors of ``size`` components as integers ``floor(256 * x)``."""
+    values = pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(-1, size)
+    return np.clip(np.floor(values * SCALE), -LARGEST, LARGEST).astype(np.int64)
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -143,19 +141,19 @@ def compress_vectors(vectors: DataFrame, column: str = "embedding", parts: int =
     find_package(spark)
     store = TableStore(spark)
     usable = vectors.select("vec_id", "label", F.col(column).cast("array<double>").alias("vector")).filter(
-        F.size("vector").__gt__(0) & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))))
+        (F.size("vector") > 0) & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))))
     first = usable.orderBy("vec_id", "vector").select(F.size("vector").alias("size")).limit(1).collect()
     size = first[0]["size"] if first else parts
     if size % parts:
         raise ValueError(f"vectors of {size} components cannot be cut into {parts} equal parts")
     usable = usable.filter(F.size("vector") == size)
     seeds = usable.orderBy("vec_id", "vector").select("vector").limit(entries).collect()
-    _, start = whole_numbers(pa.array([row["vector"] for row in seeds], pa.list_(pa.float64())))
+    start = whole_numbers(pa.array([row["vector"] for row in seeds], pa.list_(pa.float64())), size)
     codebooks = start.reshape(len(seeds), parts, size // parts).transpose(1, 0, 2).copy()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, values = whole_numbers(batch.column("vector"))
+            values = whole_numbers(batch.column("vector"), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id"), batch.column("label"),
                  pa.array([v.tobytes() for v in values.astype(np.int32)], pa.binary()),
