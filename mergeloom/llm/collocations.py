@@ -26,14 +26,15 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"
 _ENDS = bytes.maketrans(PIECE_ENDS, END * len(PIECE_ENDS))
 #: Text bytes whose edges one bucket gets on average; a bucket is merged in memory.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 4 << 20
 #: Text bytes whose edges are counted together before they leave their task.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 SCORE_SCALE = 1_000_000
 
 
-def count_edges(whole: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
-    """(first word, second word, third word, count) of each distinct triple; an empty word is a piece's end."""
+def count_edges(whole: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, and (first word, second word, third word, count) of each distinct triple, with words as
+    places among the distinct ones; the empty word is a piece's end."""
     words = (b" " + END + b" ").join(t.lower().translate(_ENDS).replace(END, b" " + END + b" ") for t in whole).split()
     coded = pa.array([*words, END, END, END], pa.binary()).dictionary_encode()
     del words
@@ -47,19 +48,20 @@ def count_edges(whole: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.nd
     node, third = np.divmod(triples, len(names))
     first, second = np.divmod(pairs[node], len(names))
     names = pc.if_else(pc.equal(names, pa.scalar(END, pa.binary())), pa.scalar(b"", pa.binary()), names)
-    return names.take(pa.array(first)), names.take(pa.array(second)), names.take(pa.array(third)), counts
+    return names, first, second, third, counts
 
 
 def edge_runs(docs: DataFrame, buckets: int) -> DataFrame:
     """(lang, bucket, edges): the edges of a stretch of text as lines, each pair of words in the same bucket."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, whole in _by_language(batches):
-            first, second, third, counts = count_edges(whole)
-            nodes = pc.binary_join_element_wise(first, second, pa.scalar(b" ", pa.binary()))
-            lines = pc.binary_join_element_wise(nodes, third, pa.array(counts).cast(pa.string()).cast(pa.binary()),
+            names, first, second, third, counts = count_edges(whole)
+            hashed = pd.util.hash_array(np.array(names.to_pylist(), object), categorize=False)
+            own = ((hashed[first] * np.uint64(31) + hashed[second]) % np.uint64(buckets)).astype(np.int64)
+            words = (names.take(pa.array(w)) for w in (first, second, third))
+            nodes = pc.binary_join_element_wise(next(words), next(words), pa.scalar(b" ", pa.binary()))
+            lines = pc.binary_join_element_wise(nodes, next(words), pa.array(counts).cast(pa.string()).cast(pa.binary()),
                                                 pa.scalar(b"\t", pa.binary()))
-            hashed = pd.util.hash_array(np.array(nodes.to_pylist(), object), categorize=False)
-            own = (hashed % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(own, kind="stable")
             starts = np.flatnonzero(np.diff(own[order], prepend=-1))
             runs = pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(order)], pa.int32()), lines.take(pa.array(order)))
