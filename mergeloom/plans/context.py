@@ -114,7 +114,11 @@ class FeedSet:
 
     @cached_property
     def export(self) -> DataFrame:
-        return export_view(self.derived, keep=["source_1_ref", "source_2_ref"])
+        return self.export_of(self.derived)
+
+    @staticmethod
+    def export_of(derived: DataFrame) -> DataFrame:
+        return export_view(derived, keep=["source_1_ref", "source_2_ref"])
 
     def both_staged(self) -> DataFrame:
         """Staged rows of both feeds with their ``record_ref``, for jobs that take a few columns of them."""
