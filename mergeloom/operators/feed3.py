@@ -92,10 +92,11 @@ def identity_components(edges: DataFrame, nodes: DataFrame, checkpoint) -> DataF
 
 
 def slug_renames(pairs: DataFrame, old_suffix: str = "-old") -> DataFrame:
-    """Renamed people: each slug ending in ``old_suffix`` with every other slug that carries one of
-    its member ids (``old_slug, new_slug, member``). ``pairs`` holds distinct ``slug, member``."""
-    old = pairs.filter(F.col("slug").endswith(old_suffix) & F.col("member").isNotNull()).select(
-        F.col("slug").alias("old_slug"), "member")
-    new = pairs.filter(~F.col("slug").endswith(old_suffix) & F.col("member").isNotNull()).select(
-        F.col("slug").alias("new_slug"), "member")
-    return old.join(new, "member").select("old_slug", "new_slug", "member").distinct()
+    """Renamed people: each slug ending in ``old_suffix`` and each of its member ids that other slugs carry too, with
+    the smallest of these and their number (``old_slug, member, new_slug, new_slugs``). ``pairs`` holds distinct
+    ``slug, member``; a placeholder id that very many slugs carry adds one row per old slug."""
+    known = pairs.filter("member IS NOT NULL")
+    old = F.col("slug").endswith(old_suffix)
+    new = known.filter(~old).groupBy("member").agg(F.min("slug").alias("new_slug"), F.count("*").alias("new_slugs"))
+    return known.filter(old).withColumnRenamed("slug", "old_slug").join(new, "member").select(
+        "old_slug", "member", "new_slug", "new_slugs")

@@ -12,6 +12,8 @@ the rule functions below turn them into canonical columns.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,14 +39,49 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def match_sources(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id") -> DataFrame:
+#: Pairs of one key that one part of the join makes, and keys that are cut into such parts.
+PART_PAIRS, CUT_KEYS = 1_000_000, 1_000
+
+
+def _pairs(a: DataFrame, b: DataFrame, k1: str, k2: str, part_pairs: int) -> DataFrame:
+    """The inner join of both sides, with the pairs of heavy keys cut into a grid.
+
+    A key with many narrow rows on both sides makes far more pairs than its bytes suggest, by which adaptive
+    execution splits. So each side's rows of such a key are dealt into groups, and every group of one side meets
+    every group of the other in a part of its own. At most ``CUT_KEYS`` keys, those with the most pairs, are cut:
+    any other makes less than a thousandth of their pairs."""
+    counts = (a.groupBy(F.col(k1).alias("key")).agg(F.count("*").alias("n1"))
+              .join(b.groupBy(F.col(k2).alias("key")).agg(F.count("*").alias("n2")), "key"))
+    product = F.col("n1").cast("double") * F.col("n2")
+    heavy = counts.filter(product > part_pairs).orderBy(product.desc()).limit(CUT_KEYS).collect()
+    if not heavy:
+        return a.join(b, F.col(k1) == F.col(k2))
+    size = math.isqrt(part_pairs)
+    grid = F.broadcast(a.sparkSession.createDataFrame(
+        [(row["key"], -(-row["n1"] // size), -(-row["n2"] // size)) for row in heavy],
+        "cut_key string, groups_1 bigint, groups_2 bigint"))
+
+    def dealt(side: DataFrame, key: str, ref: str, own: str, other: str) -> DataFrame:
+        groups = {name: F.coalesce(F.col(f"groups_{name}"), F.lit(1)) for name in (own, other)}
+        return (side.join(grid, F.col(key) == F.col("cut_key"), "left")
+                .withColumn(f"group_{own}", F.pmod(F.xxhash64(ref), groups[own]))
+                .withColumn(f"group_{other}", F.explode(F.sequence(F.lit(0).cast("bigint"), groups[other] - 1)))
+                .drop("cut_key", "groups_1", "groups_2"))
+
+    left = dealt(a, k1, "s1_record_ref", "1", "2")
+    right = dealt(b, k2, "s2_record_ref", "2", "1").withColumnsRenamed({"group_1": "with_1", "group_2": "with_2"})
+    return left.join(right, (F.col(k1) == F.col(k2)) & (F.col("group_1") == F.col("with_1"))
+                     & (F.col("group_2") == F.col("with_2"))).drop("group_1", "group_2", "with_1", "with_2")
+
+
+def match_sources(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id", part_pairs: int = PART_PAIRS) -> DataFrame:
     """Rows of the full outer equi-join of two staged feeds on ``key`` (a key with a rows in
     s1 and b in s2 gives a*b rows), with ``linkedin_id`` and ``canonical_id`` set.
 
     One key (such as '' for private profiles) can hold a large share of a feed, and a full outer join
     would put all of it in one task. So pairs come from an inner join, and the rows that the other side
     lacks from anti joins against its distinct keys; adaptive execution splits all three where a key
-    is heavy, both sides of the inner join.
+    is heavy, and keys that make very many pairs are cut into a grid before it (:func:`_pairs`).
 
     Pass staged tables that are stored (or cheap to recompute): each side is scanned by
     several branches.
@@ -56,7 +93,7 @@ def match_sources(s1: DataFrame, s2: DataFrame, key: str = "linkedin_id") -> Dat
     b = _prefixed(s2, "s2_")
     k1, k2 = "s1_" + key, "s2_" + key
     keys_1, keys_2 = a.select(k1).distinct(), b.select(k2).distinct()
-    pairs = a.join(b, F.col(k1) == F.col(k2))
+    pairs = _pairs(a, b, k1, k2, part_pairs)
     merged = (pairs.unionByName(a.join(keys_2, F.col(k1) == F.col(k2), "left_anti"), allowMissingColumns=True)
               .unionByName(b.join(keys_1, F.col(k1) == F.col(k2), "left_anti"), allowMissingColumns=True))
     key_col = F.coalesce(F.col(k1), F.col(k2))
@@ -153,9 +190,9 @@ def merge_canonical(s1: DataFrame, s2: DataFrame, as_of: datetime) -> DataFrame:
     return resolve_matched(match_sources(s1, s2), as_of)
 
 
-def resolve_matched(m: DataFrame, as_of: datetime) -> DataFrame:
-    """Apply every merge rule to the output of :func:`match_sources`."""
-    return m.select(*_canonical_columns(as_of))
+def resolve_matched(m: DataFrame, as_of: datetime, keep: Sequence[Column] = ()) -> DataFrame:
+    """Apply every merge rule to the output of :func:`match_sources`; ``keep`` adds columns made from it."""
+    return m.select(*_canonical_columns(as_of), *keep)
 
 
 @per_application

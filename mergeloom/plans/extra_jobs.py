@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mergeloom import people
 from mergeloom.functions import json as J
 from mergeloom.functions.dates import utc_date
-from mergeloom.operators import derive, feed3, merge, quality, reports, sync
+from mergeloom.operators import derive, feed3, identity, merge, quality, reports, sync
 from mergeloom.operators import normalize as N
 from mergeloom.operators.export import EXPORT_COLUMNS
 from mergeloom.plans.context import FeedSet
@@ -105,20 +105,16 @@ def identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def _identity_pairs(fs: FeedSet) -> DataFrame:
     v = F.col("v")
-    num = r"^[0-9]+$"
-
-    def member(text):
-        return F.when(text.rlike(num), text.try_cast("decimal(38,0)"))
-
-    s1 = fs.records1.select(J.string(v, "linkedinID").alias("slug"), member(J.string(v, "linkedinNumID")).alias("member"))
+    s1 = fs.records1.select(J.string(v, "linkedinID").alias("slug"),
+                            identity.member_id(J.string(v, "linkedinNumID")).alias("member"))
     s2 = fs.unmoved_records2.select(J.string(v, "linkedin_id").alias("slug"),
-                            member(J.string(v, "linkedin_num_id")).alias("member"))
-    s3 = fs.feed3.select(F.col("profile_slug").alias("slug"), F.col("member_num_id").cast("decimal(38,0)").alias("member"))
+                                    identity.member_id(J.string(v, "linkedin_num_id")).alias("member"))
+    s3 = fs.feed3.select(F.col("profile_slug").alias("slug"), F.col("member_num_id").cast("string").alias("member"))
     return s1.unionByName(s2).unionByName(s3).filter(F.col("slug").isNotNull() & (F.col("slug") != "")).distinct()
 
 
 def slug_renames(spark: SparkSession, folder: str) -> DataFrame:
-    """Slugs ending in -old paired with the current slugs that share their member id, across all feeds."""
+    """Slugs ending in -old with the smallest current slug that shares their member id, across all feeds."""
     return feed3.slug_renames(_identity_pairs(FeedSet(spark, folder)))
 
 
