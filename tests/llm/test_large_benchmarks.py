@@ -1,0 +1,43 @@
+"""Decontamination against a benchmark of thousands of items, which share one block and many words."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+from mergeloom.llm import decontamination
+from mergeloom.llm.common import find_package
+
+
+@pytest.fixture(scope="module")
+def found(spark):
+    """3,000 made-up items over 800 words; each of 450 documents holds one, some with up to 18% of its words changed."""
+    find_package(spark)
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(800)]
+    weights = [1 / (i + 5) for i in range(800)]
+    items = [rng.choices(words, weights, k=rng.randint(12, 80)) for _ in range(3_000)]
+    docs = []
+    for i, item in enumerate(items[:450]):
+        held, prose = list(item), rng.choices(words, weights, k=300)
+        for at in rng.sample(range(len(held)), int(len(held) * (0, 0.1, 0.18)[i % 3])):
+            held[at] = rng.choice(words)
+        docs.append((i, " ".join(prose[:150] + held + prose[150:])))
+    clean = [(1_000 + i, " ".join(rng.choices(words, weights, k=400))) for i in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    texts = spark.createDataFrame(docs + clean, "doc_id long, text string").repartition(4)
+    return {(r.doc_id, r.item_id) for r in decontamination.find_contamination(texts, benchmark).collect()}
+
+
+def test_every_verbatim_copy_is_found(found):
+    assert {(i, i) for i in range(0, 450, 3)} <= found
+
+
+def test_nearly_all_changed_copies_are_found(found):
+    changed = {(i, i) for i in range(450) if i % 3}
+    assert len(changed & found) >= 0.95 * len(changed)
+
+
+def test_nothing_else_is_found(found):
+    assert len(found - {(i, i) for i in range(450)}) <= 2
