@@ -70,9 +70,23 @@ class Vocabulary:
         return min(len(self.head), OWN_CLASSES)
 
 
+def _least_count(counts: DataFrame) -> int:
+    """A count that at most ``HEAD_WORDS`` words have or exceed, found in a histogram with eight bins an octave, so
+    that no more words than these ever leave their tasks."""
+    bins = counts.groupBy(F.floor(8 * F.log2("n")).alias("bin")).agg(F.count("*").alias("words"), F.min("n").alias("n"),
+                                                                      F.max("n").alias("most"))
+    least, words = None, 0
+    for row in sorted(bins.collect(), key=lambda r: r["n"], reverse=True):  # at most 8 * 63 rows
+        words += row["words"]
+        if words > HEAD_WORDS:
+            return least or row["most"] + 1
+        least = row["n"]
+    return least or 1
+
+
 def summarize(counts: DataFrame, texts_learned: int) -> Vocabulary:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
+    top = counts.filter(F.col("n") >= _least_count(counts)).orderBy(F.desc("n"), "word").collect()
     head = {bytes(r.word): (i, float(np.log10(r.n + 1))) for i, r in enumerate(top)}
     ending = F.expr(f"substring(word, greatest(length(word) - {LAST_BYTES - 1}, 1), {LAST_BYTES})")
     sums = {r["class"]: (r.n, r.distinct) for r in counts.groupBy((F.crc32(ending) % SHARED_CLASSES).alias("class"))

@@ -236,9 +236,19 @@ def secret_spans(formats: dict[str, Automaton], text: str) -> tuple[list[Span],
     added = []
     if formats:
         least = min(f.shortest for f in formats.values())
+        # spans of one kind follow each other, so each kind's are walked once, together with the runs
+        following = {kind: sorted(span[:2] for span in base if span[2] == kind) for kind in KINDS}
+        next_of = dict.fromkeys(KINDS, 0)
         for match in re.finditer(f"{CHARACTERS}{{{least},}}", text):
-            at = match.start()
-            taken = [(max(s - at, 0), min(e, match.end()) - at) for s, e, _ in base if s < match.end() and at < e]
+            at, taken = match.start(), []
+            for kind, spans in following.items():
+                i = next_of[kind]
+                while i < len(spans) and spans[i][1] <= at:
+                    i += 1
+                next_of[kind] = i
+                while i < len(spans) and spans[i][0] < match.end():
+                    taken.append((max(spans[i][0] - at, 0), min(spans[i][1], match.end()) - at))
+                    i += 1
             added += [(at + start, at + end, kind) for start, end, kind in learned_spans(formats, match[0], taken)]
     order = list(KINDS)
     return base, sorted(base + added, key=lambda s: (s[0], order.index(s[2])))

@@ -1,12 +1,14 @@
-"""Decontamination against a benchmark of thousands of items, which share one block and many words."""
+"""Large inputs: a benchmark of thousands of items, a text full of credentials, a vocabulary beyond its bound."""
 
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 
-from mergeloom.llm import decontamination
+from mergeloom.llm import decontamination, language_model, secret_scan
 from mergeloom.llm.common import find_package
 
 
@@ -41,3 +43,31 @@ def test_nearly_all_changed_copies_are_found(found):
 
 def test_nothing_else_is_found(found):
     assert len(found - {(i, i) for i in range(450)}) <= 2
+
+
+def test_a_long_text_full_of_credentials_is_scanned_as_its_parts_are():
+    """The credentials are made up. Each line's spans are the same in a text of 4,000 such lines, found in seconds."""
+    rng = random.Random(4)
+
+    def key(length):
+        return "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=length))
+
+    learned = secret_scan.learn_format([key(20) for _ in range(300)])
+    learned.prose = np.full((256, 256), -2.4, np.float32)
+    lines = [f'password = "{key(24)}" and {key(20)}, AKIA{key(16)} token: {"0123456789abcdef" * 2} ' for _ in range(4_000)]
+    expected, at = [], 0
+    for line in lines:
+        expected += [(at + start, at + end, kind) for start, end, kind in secret_scan.secret_spans({"access": learned}, line)[1]]
+        at += len(line)
+    began = time.monotonic()
+    assert secret_scan.secret_spans({"access": learned}, "".join(lines))[1] == expected
+    assert time.monotonic() - began < 20
+
+
+def test_the_head_of_the_vocabulary_is_bounded(spark, monkeypatch):
+    counts = spark.range(1, 5_000).selectExpr("CAST(CAST(id AS string) AS binary) AS word", "CAST(1000000 / id AS bigint) AS n")
+    for most in (7, 100, 10_000):
+        monkeypatch.setattr(language_model, "HEAD_WORDS", most)
+        head = language_model.summarize(counts, 3).head
+        assert most * 0.7 <= len(head) <= most or len(head) == 4_999
+        assert sorted(int(w) for w in head) == list(range(1, len(head) + 1))
