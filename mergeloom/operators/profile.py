@@ -35,7 +35,8 @@ def json_kind(text: Column, value: Column) -> Column:
     kind = F.schema_of_variant(value)
     whole = kind.isin(J.INTEGER_TYPES) | (kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & ~kind.rlike(J.WHOLE_FRACTION))
     first = F.substring(text, 1, 1)
-    return (F.when(first == "{", "dict").when(first == "[", "list").when(first == '"', "str")
+    # a number beyond a double's range comes out as text
+    return (F.when(first == "{", "dict").when(first == "[", "list").when((first == '"') & (kind != "DOUBLE"), "str")
             .when(first == "n", "NoneType").when(first.isin("t", "f"), "bool")
             .when(whole, "int").otherwise("float"))
 

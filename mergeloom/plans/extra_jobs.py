@@ -137,7 +137,7 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The export checked against fixed quality rules and the size of the last sync, one row per rule."""
-    fs = FeedSet(spark, folder)
+    fs = FeedSet(spark, folder, merged=["identity"])
     return sync.quality_gate(_export(fs), fs.synced)
 
 
@@ -157,7 +157,7 @@ def write_snapshot(spark: SparkSession, folder: str, snapshot_id: int = SNAPSHOT
 
 def triage_record_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Previously synced documents missing from the export: overall, by country and by feed."""
-    fs = FeedSet(spark, folder)
+    fs = FeedSet(spark, folder, merged=[])
     return sync.triage_record_loss(_export(fs), fs.synced)
 
 
@@ -200,12 +200,12 @@ def enrich_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Exported rows and distinct people per country and job category."""
-    return reports.portfolio_by_country(_export(FeedSet(spark, folder)))
+    return reports.portfolio_by_country(_export(FeedSet(spark, folder, merged=["identity", "location"])))
 
 
 def tenure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Count, median and 90th percentile of years of experience per job category."""
-    return reports.tenure_quantiles(_export(FeedSet(spark, folder)))
+    return reports.tenure_quantiles(_export(FeedSet(spark, folder, merged=["identity", "experience"])))
 
 
 def company_headcount(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mergeloom.functions import json as J
 from mergeloom.functions.dates import parse_instant
-from mergeloom.operators import normalize, profile
+from mergeloom.operators import normalize, profile, quality
 from mergeloom.sources import feeds, sampling
 from tests.conftest import files_df, lines_df
 
@@ -32,13 +32,13 @@ def test_files_must_hold_one_value_and_nothing_else(spark):
 
 
 def test_numbers_keep_their_kind(spark):
-    values = ["1", "1.0", "100.0", "1e2", "2.5", "1e30", "12345678901234567890", "-7", '"151"', "true", "null", "[1]"]
+    values = ["1", "1.0", "100.0", "1e2", "2.5", "1e30", "1E400", "12345678901234567890", "-7", '"151"', "true", "null", "[1]"]
     rows = (lines_df(spark, [f'{{"n":{v}}}' for v in values]).withColumn("v", J.parse(F.col("line"))).orderBy("line_id")
             .select(profile.json_kind(F.to_json(J.get(F.col("v"), "n")), J.get(F.col("v"), "n")).alias("kind"),
                     J.integer_text(F.col("v"), "n").alias("whole"), J.text(F.col("v"), "n").alias("text")).collect())
-    assert [r.kind for r in rows] == ["int", "float", "float", "float", "float", "float", "int", "int", "str", "bool",
+    assert [r.kind for r in rows] == ["int", "float", "float", "float", "float", "float", "float", "int", "int", "str", "bool",
                                       "NoneType", "list"]
-    assert [r.whole for r in rows] == [1, None, None, None, None, None, None, -7, 151, None, None, None]
+    assert [r.whole for r in rows] == [1, None, None, None, None, None, None, None, -7, 151, None, None, None]
     assert rows[1].text == "1.0" and rows[0].text == "1"
 
 
@@ -86,3 +86,19 @@ def test_head_sample_follows_rank_where_line_numbers_have_gaps(spark):
 def test_hour_only_offset(spark):
     row = spark.sql("select '2025-01-02T03:04:05+00' as s").select(parse_instant(F.col("s")).cast("string").alias("t")).first()
     assert row.t == "2025-01-02 03:04:05"
+
+
+def test_integers_of_any_length_pass_the_cast_check(spark):
+    values = ["12345678901234567890", '"123456789012345678901234567890"', '"-5"', "7", "null", "1.5", '"500+"', "true", '""']
+    records = lines_df(spark, [f'{{"n":{v}}}' for v in values]).select(
+        F.col("line_id").cast("string").alias("record_ref"), J.parse(F.col("line")).alias("v"))
+    failed = quality.checked_cast(records, "s", ["n"]).collect()
+    assert {r.record_ref: r.raw_value for r in failed} == {"5": "1.5", "6": "500+", "7": "true", "8": ""}
+
+
+def test_examples_are_the_first_three_and_shortened(spark):
+    long = "x" * 101
+    values = ["null", '""', f'"{long}"', "[]", "[1,2]", '{"k":"' + long + '"}', "5"]
+    rows = profile.profile_examples(profile.explode_json_paths(records_of(spark, [f'{{"a":{v}}}' for v in values])))
+    assert [r.example for r in rows.filter("path = 'a'").orderBy("example_index").collect()] == [
+        "x" * 100 + "...", "[1,2]", "dict[1 items]"]
