@@ -49,3 +49,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of each text; a null counts as empty."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
+class Remembered(dict):
+    """What a worker has found out about pieces of text, until these and the results take up ``most`` bytes or so."""
+
+    def __init__(self, most: int = 128 << 20):
+        super().__init__()
+        self.most, self.held = most, 0
+
+    def make_room(self) -> None:
+        """Forget everything if there is too much of it."""
+        if self.held > self.most:
+            self.clear()
+            self.held = 0
+
+    def learn(self, found: dict) -> None:
+        self.held += sum(map(len, found)) + 150 * len(found)
+        self.update(found)

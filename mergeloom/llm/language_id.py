@@ -37,16 +37,20 @@ def learn_dictionaries(labelled: DataFrame, lang: Column | str = "lang") -> dict
     """Raw-content dictionaries by language, from (text, lang) rows.
 
     The sample is bounded: of ``SAMPLE_TEXTS`` groups by text hash, the text with the smallest
-    hash in each language. Copies share a hash, so no group of copies can fill a dictionary."""
+    hash in each language. Copies share a hash, so no group of copies can fill a dictionary. The hash also
+    chooses the place in the text that is taken, so that a common header can't fill one either."""
     lang = F.col(lang) if isinstance(lang, str) else lang
+    places = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    place = (F.pmod(F.shiftright("hash", 16), places) + 1).cast("int")
     rows = (labelled.select(lang.alias("lang"), "text").filter("lang is not null and trim(text) != ''")
-            .select("lang", F.xxhash64("text").alias("hash"), F.left("text", F.lit(SAMPLE_CHARS)).alias("start"))
+            .withColumn("hash", F.xxhash64("text"))
+            .select("lang", "hash", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("part"))
             .groupBy("lang", F.pmod("hash", F.lit(SAMPLE_TEXTS)).alias("slot"))
-            .agg(F.min_by("start", "hash").alias("start")).collect())
+            .agg(F.min_by("part", "hash").alias("part")).collect())
     found: dict[str, list[str]] = {}
     for row in sorted(rows):
-        found.setdefault(row.lang, []).append(row.start)
-    return {name: _letters(" ".join(starts)) for name, starts in found.items()}
+        found.setdefault(row.lang, []).append(row.part)
+    return {name: _letters(" ".join(parts)) for name, parts in found.items()}
 
 
 @functools.lru_cache(maxsize=4)
@@ -68,10 +72,10 @@ def _letters(text: str) -> bytes:
 
 def identify(dictionaries: dict[str, bytes], text: bytes) -> tuple[str, float, float]:
     """(language, score from 0 to 1, margin to the runner-up as a share of the winner's size)."""
-    names = sorted(dictionaries)
-    letters = _letters(text.decode("utf-8"))
-    if not names or letters in (b"", b" "):
+    names, whole = sorted(dictionaries), text.decode("utf-8")
+    if not names or not any(map(str.isalpha, whole)):
         return UNDETERMINED, 0.0, 0.0
+    letters = _letters(whole)
     if len(letters) < SHORT_BYTES:
         letters *= 3
     blocks = [letters[i:i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]
@@ -106,7 +110,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], margin:
 
 
 def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:
-    """The rows whose language is certain, unchanged and with all their columns."""
+    """The rows whose language is certain, unchanged and with all their columns. Null texts and texts without
+    letters have no language and go."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield batch.filter(pa.array([not rejected for *_, rejected in _judged(dictionaries, batch, margin)]))

@@ -20,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from mergeloom.llm.common import read_documents, slices
+from mergeloom.llm.common import Remembered, read_documents, slices
 
 #: How the model writes a space, and the words of a text with the spaces before them.
 SPACE = "▁"
 WORDS = re.compile(r" +[^ ]*")
-#: Words whose pieces a worker remembers; beyond it, the memory is emptied and filled anew.
-REMEMBERED = 500_000
 
 
 class PieceCodec:
@@ -57,8 +55,8 @@ class PieceCodec:
                 automaton.add_word(text, text)
         automaton.make_automaton()
         self.automaton = automaton
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.apart = Remembered()
+        self.known = Remembered()
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by the model's rule: merge the best-scored neighbours, leftmost first, until none is left."""
@@ -73,7 +71,7 @@ class PieceCodec:
     def stay_apart(self, left: str, right: str) -> bool:
         key = (left, right)
         if key not in self.apart:
-            self.apart[key] = self.merged(left + right) == [left, right]
+            self.apart.learn({key: self.merged(left + right) == [left, right]})
         return self.apart[key]
 
     def segment(self, word: str) -> list[str]:
@@ -106,11 +104,9 @@ class PieceCodec:
         if not text:
             return np.zeros(0, np.int32)
         words, known = WORDS.findall(" " + text), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words):
-            if word not in known:
-                known[word] = self.encode_word(word)
+        known.make_room()
+        self.apart.make_room()
+        known.learn({word: self.encode_word(word) for word in set(words) if word not in known})
         return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -8,8 +8,8 @@ digest; where runs share an anchor but differ, each of their strings is looked u
 Either search works alike. Each block of documents brings its suffixes in sorted order, told apart by
 a digest of the compared bytes, and each at most once. They are dealt out by digest, so that no
 string can crowd a task, however many documents hold it. There, block after block is merge-scanned
-against the sorted levels of the index and becomes a level itself; levels of like size are merged, so
-their number grows with the logarithm of the text.
+against the sorted levels of those before it and becomes a level itself; levels of like size are merged,
+so their number grows with the logarithm of the text. The way back finds what lies behind a block.
 """
 
 from __future__ import annotations
@@ -139,10 +139,13 @@ def look_up(suffixes: DataFrame) -> DataFrame:
             keys, ids = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["ids"], np.int64)
             held = np.frombuffer(row["held"], f"u{len(row['held']) // len(keys)}")
             rows.append((row, keys, ids[held] if len(ids) else held.astype(np.int64)))
-        family = IndexFamily()
-        for _, keys, values in sorted(rows, key=lambda r: int(r[2].min())):
-            family.add(keys, values)
-        found = [[np.packbits(bits).tobytes() for bits in family.scan(keys, values)] for _, keys, values in rows]
+        order, hits = sorted(range(len(rows)), key=lambda i: int(rows[i][2].min())), [np.zeros((2, len(keys)), bool) for _, keys, _ in rows]
+        for way in (order, order[::-1]):  # blocks may overlap in their ids, so those behind a block count too
+            family = IndexFamily()
+            for i in way:
+                hits[i] |= family.scan(*rows[i][1:])
+                family.add(*rows[i][1:])
+        found = [[np.packbits(bits).tobytes() for bits in both] for both in hits]
         return pa.table({**{c: table.column(c) for c in ("kind", "share", "block")},
                          "smaller": pa.array([f[0] for f in found], pa.binary()),
                          "larger": pa.array([f[1] for f in found], pa.binary())})
@@ -162,9 +165,15 @@ class Suffixes:
         self.bounds = np.searchsorted(share[self.order], np.arange(shares + 1, dtype=np.uint64))
 
     def rows(self, block: int, ids: np.ndarray) -> Iterator[tuple]:
+        """What each share gets: its suffixes, and of ``ids`` only those that these are held by, so that a block
+        sends no more of them than it has suffixes, into however many shares the index is dealt."""
         for share in np.flatnonzero(np.diff(self.bounds)).tolist():
             own = self.order[self.bounds[share]:self.bounds[share + 1]]
-            yield self.kind, share, block, self.distinct[own].tobytes(), self.held[own].tobytes(), ids.tobytes()
+            held, needed = self.held[own], ids
+            if len(ids):
+                named, held = np.unique(held, return_inverse=True)
+                needed, held = ids[named], held.astype(np.min_scalar_type(len(named)))
+            yield self.kind, share, block, self.distinct[own].tobytes(), held.tobytes(), needed.tobytes()
 
     def answers(self, found: list[dict], column: str) -> np.ndarray:
         """The bits that came back, by distinct suffix."""

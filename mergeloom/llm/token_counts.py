@@ -14,12 +14,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from mergeloom.llm.common import read_documents, slices, texts
+from mergeloom.llm.common import Remembered, read_documents, slices, texts
 
 #: Bytes that one call of the tokenizer gets.
 BATCH_BYTES = 1 << 18
-#: Pieces whose lengths a worker remembers; beyond it, the memory is emptied and filled anew.
-REMEMBERED = 500_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -30,7 +28,7 @@ def _tokenizer(definition: bytes):
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
+    return tokenizer, Remembered()
 
 
 def _byte_batches(pieces: list[bytes], most: int) -> Iterator[list[str]]:
@@ -58,14 +56,13 @@ def _parts(piece: bytes) -> tuple[bytes, ...]:
 def piece_lengths(definition: bytes, wanted: set[bytes]) -> dict[bytes, int]:
     """Token counts by piece, holding at least the ``wanted`` ones."""
     tokenizer, known = _tokenizer(definition)
-    if len(known) > REMEMBERED:
-        known.clear()
+    known.make_room()
     parts = {piece: _parts(piece) for piece in wanted if piece not in known}
     unseen = {part for both in parts.values() for part in both if part not in known}
     for batch in _byte_batches(list(unseen), BATCH_BYTES):
         encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        known.update(zip((p.encode("utf-8") for p in batch), map(len, encoded), strict=True))
-    known.update({piece: sum(map(known.__getitem__, both)) for piece, both in parts.items()})
+        known.learn(dict(zip((p.encode("utf-8") for p in batch), map(len, encoded), strict=True)))
+    known.learn({piece: sum(map(known.__getitem__, both)) for piece, both in parts.items()})
     return known
 
 

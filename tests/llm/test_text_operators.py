@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mergeloom.llm import (decontamination, fingerprints, language_id, language_model, near_duplicates, pieces,
                            repeated_text, secret_scan, token_counts, toxicity)
-from mergeloom.llm.common import find_package
+from mergeloom.llm.common import Remembered, find_package
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, n_tokens string"
 ENGLISH = "the house by the river was old and the people of the town had left it to the wind and the rain".split()
@@ -197,6 +197,37 @@ def test_repeated_bytes_equal_brute_force(spark, odd):
     assert repeated_text.remove_repeats(odd).count() == 9 and repeated_text.remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_an_index_in_many_shares_gives_the_same_and_costs_no_more(spark, monkeypatch):
+    passage = sentence([f"v{i}" for i in range(500)], 7, 60)
+    texts = [sentence([f"u{i}" for i in range(900)], i, 80) + passage * (i % 2) for i in range(40)]
+    docs = made(spark, texts).repartition(5)
+    one = sorted(repeated_text.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeated_text, "SHARE_BYTES", 500)
+    assert sorted(repeated_text.remove_repeats(docs).collect()) == one and sum(r.n_removed > 0 for r in one) == 19
+    keys, ids = np.arange(5000, dtype=np.uint64), np.arange(3000, dtype=np.int64)
+    for shares in (1, 100, 4000):
+        rows = repeated_text.Suffixes(0, keys, (keys % np.uint64(3000)).astype(np.uint16), shares).rows(0, ids)
+        assert sum(len(r[5]) for r in rows) <= keys.nbytes
+
+
+def test_languages_of_texts_without_letters_and_under_a_common_header(spark):
+    header = "lorem ipsum dolor sit amet " * 20
+    texts = [(header + sentence(words, i, 300), lang) for i in range(60) for words, lang in ((ENGLISH, "en"), (GERMAN, "de"))]
+    found = language_id.learn_dictionaries(spark.createDataFrame(texts, "text string, lang string"))
+    assert language_id.identify(found, "½ ② 12 %".encode())[0] == "und"
+    for i in range(20):
+        assert language_id.identify(found, sentence(ENGLISH, 500 + i).encode())[0] == "en"
+        assert language_id.identify(found, sentence(GERMAN, 500 + i).encode())[0] == "de"
+
+
+def test_memory_of_pieces_is_bounded_by_bytes():
+    memory = Remembered(most=10_000)
+    for i in range(20):
+        memory.make_room()
+        memory.learn({str(i) * 4000: i})
+        assert sum(map(len, memory)) <= 16_000
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
