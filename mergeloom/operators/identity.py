@@ -39,10 +39,12 @@ def _order(source_rank: int, time: Column, file_name: Column, number: Column) ->
                     file_name.alias("file"), number.cast("bigint").alias("number"))
 
 
-def person_records(records1: DataFrame, records2: DataFrame, updates: DataFrame) -> DataFrame:
+def person_records(records1: DataFrame, records2: DataFrame, updates: DataFrame,
+                   experience_2: Callable[[Column], Column] = N.parse_experience) -> DataFrame:
     """Every record of the three feeds: ``source_system, record_ref, slug, member``, the order of its age, the
     fields in ``NEWEST``, ``skills``, ``experience`` and ``education``. ``records1`` and ``records2`` are parsed
-    records (null keys included), ``updates`` the third feed's log, whose copies count once."""
+    records (null keys included), ``updates`` the third feed's log, whose copies count once; ``experience_2`` reads
+    the jobs of a feed 2 record."""
     v, none = F.col("v"), F.lit("")
     first, second = N.identity_source_1(v), N.identity_source_2(v)
     times = datetime(1970, 1, 1)  # only needed to build the metrics of feed 2, whose time is not read
@@ -63,7 +65,7 @@ def person_records(records1: DataFrame, records2: DataFrame, updates: DataFrame)
                  _order(2, F.col("delivered_at"), F.col("file_name"), F.col("record_index")),
                  [second["full_name"], second["headline"], second["about"], N.location_source_2(v)["locality"],
                   metrics_2["connections"], metrics_2["followers"]],
-                 N.empty("string"), N.parse_experience(v), N.education_source_2(v))
+                 N.empty("string"), experience_2(v), N.education_source_2(v))
     three = shaped(updates.dropDuplicates(["record_id"]), people.SOURCE_3, F.col("record_id").cast("string"),
                    F.col("profile_slug"), F.col("member_num_id").cast("string"),
                    _order(1, F.col("updated_at"), none, F.col("record_id")),

@@ -195,12 +195,13 @@ def flatten_positions(v: Column) -> Column:
     )).cast(f"array<{EXPERIENCE}>")
 
 
-def experience_entry(e: Column, source_system: str = people.SOURCE_2) -> Column:
-    """One history entry from a feed 2 experience element (grouped and non-object elements included)."""
+def experience_entry(e: Column, source_system: str = people.SOURCE_2, group: Column | None = None) -> Column:
+    """One history entry from a feed 2 experience element (grouped and non-object elements included), or from a
+    position in the element ``group``, which has the company."""
     start_raw = J.string(e, "start_date")
     end_raw = J.string(e, "end_date")
-    company = J.string(e, "company")
-    company_id = J.string(e, "company_id")
+    company = J.string(e if group is None else group, "company")
+    company_id = J.string(e if group is None else group, "company_id")
     title = J.string(e, "title")
     return F.struct(
         md5_of(F.coalesce(company_id, company), title, J.text(e, "start_date")).alias("experience_id"),
@@ -221,6 +222,17 @@ def parse_experience(v: Column) -> Column:
     return F.transform(_variants(v, "experience"), lambda e: experience_entry(e)).cast(f"array<{EXPERIENCE}>")
 
 
+def parse_positions(v: Column) -> Column:
+    """Feed 2, with the jobs inside grouped elements: an element with a non-empty ``positions`` array gives one entry
+    per object in it instead of one for itself."""
+    def entries(e: Column) -> Column:
+        positions = F.filter(_variants(e, "positions"), lambda p: J.type_name(p).startswith("OBJECT"))
+        return F.when(J.array_size(e, "positions") > 0, F.transform(positions, lambda p: experience_entry(p, group=e))).otherwise(
+            F.array(experience_entry(e)))
+
+    return F.flatten(F.transform(_variants(v, "experience"), entries)).cast(f"array<{EXPERIENCE}>")
+
+
 def education_entry_source_1(e: Column) -> Column:
     name = J.string(e, "name")
     subject = J.string(e, "subject")

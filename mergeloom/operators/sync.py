@@ -112,6 +112,16 @@ def changed_rows(export: DataFrame, previous: DataFrame) -> DataFrame:
     return export.join(previous.select("doc_id", "sync_hash"), ["doc_id", "sync_hash"], "left_anti")
 
 
+def newest_rows(export: DataFrame) -> DataFrame:
+    """One export row per document: that of the newest feed 1 line, then of the last feed 2 record. Rows without a
+    document id are left out."""
+    ref = F.col("source_2_ref")
+    order = F.struct(F.col("source_1_ref").cast("bigint").alias("line"), F.regexp_extract(ref, "(?s)^(.*)#[0-9]+$", 1).alias("file"),
+                     F.substring_index(ref, "#", -1).cast("bigint").alias("record"))
+    values = [c for c in export.columns if c not in ("doc_id", "source_1_ref", "source_2_ref")]
+    return export.filter("doc_id != ''").groupBy("doc_id").agg(F.max_by(F.struct(*values), order).alias("row")).select("doc_id", "row.*")
+
+
 def number_rows(stored: DataFrame) -> DataFrame:
     """Consecutive 0-based ``row_number`` over a stored table without moving its rows.
 

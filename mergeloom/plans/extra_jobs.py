@@ -17,7 +17,7 @@ from mergeloom.operators.export import EXPORT_COLUMNS
 from mergeloom.plans.context import FeedSet
 from mergeloom.plans.merge_jobs import REFS
 from mergeloom.session import TableStore, lasting_folder
-from mergeloom.sources import feeds, sinks
+from mergeloom.sources import documents, feeds, sinks
 
 SNAPSHOT_ID = 1
 
@@ -173,6 +173,24 @@ def delta_export(spark: SparkSession, folder: str, batch_size: int = 500) -> Dat
     return spark.read.schema(batched.schema).parquet(path)
 
 
+def sync_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the document store in line with the export and return its documents.
+
+    New and changed documents are written and vanished ones deleted, in batches of at most 500; a run that was stopped
+    is finished first. ``sync_report`` tells how many were written, deleted and left alone, and
+    ``export_rows_without_id`` holds the rows that name no document."""
+    fs = FeedSet(spark, folder)
+    rows = fs.store.save(fs.export.select("source_1_ref", "source_2_ref", "doc_id", *documents.VALUES), "export_rows", publish=False)
+    fs.store.save(rows.filter("doc_id IS NULL OR doc_id = ''"), "export_rows_without_id")
+    target = documents.DocumentStore(spark, lasting_folder(spark, "documents", folder), fs.synced)
+    target.deliver()
+    planned = fs.store.save(target.plan(sync.newest_rows(rows), fs.as_of), "sync_plan", publish=False)
+    fs.store.save(planned.groupBy("action").agg(F.count("*").alias("documents")), "sync_report")
+    target.queue(planned)
+    target.deliver()
+    return target.current()
+
+
 # ---------------------------------------------------------------- storage and reports
 
 def write_clustered(spark: SparkSession, folder: str) -> DataFrame:

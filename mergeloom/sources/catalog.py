@@ -28,6 +28,15 @@ def _entry(spark: SparkSession, name: str) -> tuple[str, str, str] | None:
     return found["Type"], found.get("Location", ""), found.get("View Text", "")
 
 
+def is_published(spark: SparkSession, name: str) -> bool:
+    return _entry(spark, name) is not None
+
+
+def table(spark: SparkSession, name: str) -> DataFrame:
+    """The published table or view ``name``, even where a session view has the same name."""
+    return spark.table(f"spark_catalog.{spark.catalog.currentDatabase()}.{name}")
+
+
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Make ``name`` stand for the Parquet files at ``path``, whatever it stood for before."""
     stored = spark.read.parquet(path)
