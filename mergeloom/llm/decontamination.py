@@ -38,9 +38,8 @@ PUNCTUATION = re.compile("[" + "".join(c for c in map(chr, range(128, 0x10000))
 CHARACTERS_A_WORD = 3
 #: Characters of benchmark text per block, and items with fewer words, of which prose may hold most by chance.
 BLOCK_CHARS, LEAST_WORDS = 2_000_000, 8
-#: Latent dimensions at least and at most, items that ask for one more, power iterations, and about how many documents
-#: the projection is fitted on.
-DIMENSIONS, MOST_DIMENSIONS, ITEMS_A_DIMENSION, ITERATIONS, SAMPLE_DOCUMENTS = 32, 96, 16, 2, 5_000
+#: Latent dimensions at least and at most, items that ask for one more, and power iterations.
+DIMENSIONS, MOST_DIMENSIONS, ITEMS_A_DIMENSION, ITERATIONS = 32, 96, 16, 2
 #: Words that follow each other in an item and a text, at which the two are compared whatever their latent vectors say;
 #: of an item's runs, those that at most so many items share are looked for, or else its rarest one.
 RUN, SHARED_BY = 5, 20
@@ -55,8 +54,10 @@ HELD = 8_388_593
 LINE_PART, PAIRS, LOOKED_UP, WINDOW_WORDS = 1 << 16, 1 << 21, 1 << 20, 1 << 19
 #: 64-bit numbers whose bits tell roughly which words an item or a window has.
 SIGNATURE = 4
-#: Words in a passage that the projection is fitted on.
-PASSAGE = 64
+#: Words in a passage that the projection is fitted on, passages projected at once, and bytes of word numbers read at once.
+PASSAGE, PROJECTED, NUMBER_BYTES = 64, 256, 2 << 20
+#: Text bytes searched at once, for which numbers and latent vectors take many times as much.
+SEARCHED_BYTES = 2 << 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -284,74 +285,95 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Index]:
         if not items:
             yield Index(numbers, items, np.zeros(len(numbers) + 1, np.float32), np.zeros((len(numbers) + 1, 1), np.float32), short)
             continue
-        weights = np.log((n_docs + 2) / (1 + _document_frequencies(docs, numbers))).astype(np.float32)
+        texts_by_number = TableStore(docs.sparkSession).save(_numbered(docs, numbers), "texts_by_number", publish=False)
+        weights = np.log((n_docs + 2) / (1 + _document_frequencies(texts_by_number, len(numbers)))).astype(np.float32)
         weights[0] = 0
-        yield Index(numbers, items, weights, _latent_space(docs, numbers, items, weights, n_docs), short)
+        yield Index(numbers, items, weights, _latent_space(texts_by_number, items, weights), short)
 
 
-def _document_frequencies(docs: DataFrame, numbers: dict[bytes, int]) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(numbers) + 1, np.int64)
+def _numbered(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
+    """The word numbers of every text as 32-bit integers; 0 is any word that the benchmark lacks."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for text in texts(batch):
-                own = set(map(numbers.get, words_of(text), repeat(0)))
-                total[list(own)] += 1
+            rows = [np.fromiter(map(numbers.get, words_of(text), repeat(0)), np.int32).tobytes() for text in texts(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["words"])
+
+    return docs.select("text").mapInArrow(number, "words binary")
+
+
+def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in slices(batches, "words", NUMBER_BYTES):
+        yield [np.frombuffer(words, np.int32) for words in batch.column("words").to_pylist()]
+
+
+def _document_frequencies(texts_by_number: DataFrame, n_words: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_words + 1, np.int64)
+        for numbered in _word_numbers(batches):
+            for words in numbered:
+                total[words] += 1  # once for each word, however often the text has it
         filled = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])], ["word", "n"])
 
-    result = np.zeros(len(numbers) + 1)
-    for row in docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
+    result = np.zeros(n_words + 1)
+    for row in texts_by_number.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
         result[row[0]] = row[1]
     return result
 
 
-def _latent_space(docs: DataFrame, numbers: dict[bytes, int], items: list[Item], weights: np.ndarray, n_docs: int) -> np.ndarray:
-    """Randomised SVD of the TF-IDF passages: the item texts, and passages from a bounded sample of documents.
+def _passages(numbered: list[np.ndarray]) -> np.ndarray:
+    """The texts cut into rows of ``PASSAGE`` words; those with fewer than two benchmark words are left out."""
+    starts = np.cumsum([0, *(-(-len(words) // PASSAGE) * PASSAGE for words in numbered)])
+    line = np.zeros(int(starts[-1]), np.int64)
+    for start, words in zip(starts.tolist(), numbered, strict=False):
+        line[start:start + len(words)] = words
+    rows = line.reshape(-1, PASSAGE)
+    return rows[np.count_nonzero(rows, axis=1) > 1]
+
+
+def _product(passages: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The passages' matrix, transposed, times itself times the basis; passages have length one."""
+    own = weights[passages].astype(float)
+    own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
+    projected = np.concatenate([np.zeros((0, basis.shape[1])), *(
+        (own[i:i + PROJECTED, None] @ basis[passages[i:i + PROJECTED]])[:, 0] for i in range(0, len(own), PROJECTED))])
+    words = passages.ravel()
+    return np.stack([np.bincount(words, (own * column[:, None]).ravel(), len(weights)) for column in projected.T], axis=1)
+
+
+def _latent_space(texts_by_number: DataFrame, items: list[Item], weights: np.ndarray) -> np.ndarray:
+    """Randomised SVD of the TF-IDF passages: the item texts, and all passages of all documents.
 
     Each pass multiplies a random basis by the passages' matrix and its transpose where the passages
     are; only a product with one row per benchmark word comes back to be made orthogonal. The items
     weigh as much as all other passages together, so that the space tells them apart."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            parts = []
-            for text in texts(batch):
-                words = list(map(numbers.get, words_of(text), repeat(0)))
-                parts += [p for i in range(0, len(words), PASSAGE) if len(p := [w for w in words[i:i + PASSAGE] if w]) > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.list_(pa.int32()))], ["words"])
-
-    share = max(1, n_docs // SAMPLE_DOCUMENTS)
-    passages = TableStore(docs.sparkSession).save(
-        docs.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text").mapInArrow(cut, "words array<int>"),
-        "passages", publish=False)
     dimensions = min(MOST_DIMENSIONS, max(DIMENSIONS, len(items) // ITEMS_A_DIMENSION))
-    size, share_of_items = min(dimensions, len(numbers)), max(1.0, passages.count() / len(items))
+    size = min(dimensions, len(weights) - 1)
     basis = np.random.default_rng(0).standard_normal((len(weights), size))
-
-    def product(parts: list[list[int]], basis: np.ndarray) -> np.ndarray:
-        """The passages' matrix, transposed, times itself times the basis; passages have length one."""
-        result = np.zeros(basis.shape)
-        for words in parts:
-            own = weights[words].astype(float)
-            own /= max(float(np.linalg.norm(own)), 1e-12)
-            np.add.at(result, words, own[:, None] * (own @ basis[words]))
-        return result
-
+    schema = "word bigint, " + ", ".join(f"d{k} double" for k in range(size))
     for _ in range(ITERATIONS):
         basis = np.linalg.qr(basis)[0]
 
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
             total = np.zeros(basis.shape)
-            for batch in batches:
-                total += product(batch.column("words").to_pylist(), basis)
+            for numbered in _word_numbers(batches):
+                passages = _passages(numbered)
+                total += _product(passages, weights, basis)
+                total[0] += len(passages)  # the row of all other words, which weigh nothing
             filled = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(total[filled, k]) for k in range(size))],
                                              ["word", *(f"d{k}" for k in range(size))])
 
-        schema = "word bigint, " + ", ".join(f"d{k} double" for k in range(size))
-        sums = passages.mapInArrow(multiply, schema).groupBy("word").agg(*(F.sum(f"d{k}") for k in range(size))).collect()
-        basis = product([i.words for i in items], basis) * share_of_items
-        for row in sums:
-            basis[row[0]] += row[1:]
+        of_texts, of_items = np.zeros(basis.shape), np.zeros(basis.shape)
+        for row in texts_by_number.mapInArrow(multiply, schema).groupBy("word").agg(*(F.sum(f"d{k}") for k in range(size))).collect():
+            of_texts[row[0]] = row[1:]
+        share_of_items = max(1.0, of_texts[0, 0] / len(items))
+        of_texts[0] = 0
+        for item in items:
+            own = weights[item.words].astype(float)
+            own /= max(float(np.linalg.norm(own)), 1e-12)
+            np.add.at(of_items, item.words, own[:, None] * (own @ basis[item.words]))
+        basis = of_texts + of_items * share_of_items
     return (np.linalg.qr(basis)[0] * weights[:, None]).astype(np.float32)
 
 
@@ -366,7 +388,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     result = docs.sparkSession.createDataFrame([], schema)
     for index in build_indexes(docs, benchmark):
         def search(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, most=SEARCHED_BYTES):
                 found = index.search(texts(batch))
                 rows = [(i, item, *match) for i, own in enumerate(found) for item, match in own.items()]
                 if rows:
@@ -384,7 +406,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kept = docs
     for index in build_indexes(docs, benchmark):
         def keep(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
+            for batch in slices(batches, most=SEARCHED_BYTES):
                 found = index.search(texts(batch))
                 yield batch.filter(pa.array([not own for own in found], pa.bool_()))
 

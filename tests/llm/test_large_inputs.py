@@ -71,3 +71,26 @@ def test_the_head_of_the_vocabulary_is_bounded(spark, monkeypatch):
         head = language_model.summarize(counts, 3).head
         assert most * 0.7 <= len(head) <= most or len(head) == 4_999
         assert sorted(int(w) for w in head) == list(range(1, len(head) + 1))
+
+
+def test_the_latent_space_is_fitted_on_every_document(spark):
+    # made-up texts of made-up words
+    texts = [" ".join(f"w{(i * 7919 + k * k * (i % 13 + 1)) % 60}" for k in range(6)) for i in range(12_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = [(i, " ".join(f"w{k}" for k in range(i * 20, i * 20 + 20))) for i in range(3)]
+    index = next(decontamination.build_indexes(docs, spark.createDataFrame(items, "item_id bigint, text string")))
+
+    def squared(passages):
+        rows = np.zeros((len(passages), len(index.weights)))
+        for row, words in zip(rows, passages, strict=True):
+            np.add.at(row, words, index.weights[words])
+        lengths = [np.linalg.norm(index.weights[words].astype(float)) for words in passages]
+        rows /= np.array(lengths)[:, None]
+        return rows.T @ rows
+
+    of_texts = squared([p for t in texts if len(p := [index.numbers[w.encode()] for w in t.split()]) > 1])
+    both = of_texts + squared([item.words for item in index.items]) * len(texts) / len(items)
+    basis = np.random.default_rng(0).standard_normal(index.space.shape)
+    for _ in range(decontamination.ITERATIONS):
+        basis = both @ np.linalg.qr(basis)[0]
+    assert np.allclose(index.space, np.linalg.qr(basis)[0] * index.weights[:, None], atol=1e-4)
