@@ -166,12 +166,13 @@ def profile_examples(paths: DataFrame, n: int = 3) -> DataFrame:
     """First ``n`` non-null, non-empty values per path in record order.
 
     The row-number filter is planned with a per-task group limit, so each task sends at
-    most ``n`` rows per path to the shuffle."""
-    candidates = paths.filter((F.col("kind") != "NoneType") & ~_is_empty(F.col("json")))
+    most ``n`` rows per path to the shuffle. That limit sorts all of a task's rows, so these
+    hold the short display form already and not the values, of which a path's hold those below it again."""
+    candidates = paths.filter((F.col("kind") != "NoneType") & ~_is_empty(F.col("json"))).select(
+        "source", "path", "ord_file", "ord_pos", example_text(F.col("json"), F.col("kind"), F.col("value")).alias("example"))
     w = Window.partitionBy("source", "path").orderBy("ord_file", "ord_pos")
     first = candidates.withColumn("example_index", F.row_number().over(w)).filter(F.col("example_index") <= n)
-    return first.select("source", "path", F.col("example_index").cast("int").alias("example_index"),
-                        example_text(F.col("json"), F.col("kind"), F.col("value")).alias("example"))
+    return first.select("source", "path", F.col("example_index").cast("int").alias("example_index"), "example")
 
 
 def detect_quality_issues(completeness: DataFrame, stats: DataFrame, totals: DataFrame) -> DataFrame:

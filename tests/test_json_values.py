@@ -102,3 +102,11 @@ def test_examples_are_the_first_three_and_shortened(spark):
     rows = profile.profile_examples(profile.explode_json_paths(records_of(spark, [f'{{"a":{v}}}' for v in values])))
     assert [r.example for r in rows.filter("path = 'a'").orderBy("example_index").collect()] == [
         "x" * 100 + "...", "[1,2]", "dict[1 items]"]
+
+
+def test_examples_are_ranked_by_short_rows(spark):
+    plan = profile.profile_examples(profile.explode_json_paths(records_of(spark, ['{"a":1}'])))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "WindowGroupLimit":
+        plan = plan.children().apply(0)
+    names = {c.split("#")[0] for c in plan.output().mkString(",").split(",")}
+    assert "example" in names and not names & {"value", "json", "kind"}
