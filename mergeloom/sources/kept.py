@@ -1,9 +1,10 @@
 """A canonical table that is kept between runs and refreshed with what is new.
 
 Staged records and canonical rows lie in buckets by key. A refresh stages only new lines and files, merges
-the people they touch anew from all of their records, and writes new versions of these people's buckets;
-all other buckets keep their files. A log row, written last, makes a run's versions count all at once, so a
-run that stopped half-way has no effect and can be repeated. No file is ever deleted.
+the people they touch anew from all of their records, and writes new versions of these people's rows;
+all others stay as they were stored. Whoever reads the table takes each person's newest version. A log row,
+written last, makes a run's versions count all at once, so a run that stopped half-way has no effect and can
+be repeated. No file is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from mergeloom.sources import feeds
 LOG = "run timestamp, attempt string, buckets array<int>, bucket_count int"
 #: Input bytes that one bucket stands for.
 BUCKET_BYTES = 256 << 20
+#: New records up to which their people are sent to every executor, so that the records kept from before stay in place.
+SENT_PEOPLE = 1_000_000
 
 
 class KeptCanonical:
-    """The canonical table under ``root``: ``records/``, ``rows/`` and ``files/`` by attempt, and ``log/``."""
+    """The canonical table under ``root``: ``records/``, ``touched/``, ``rows/`` and ``files/`` by attempt, and ``log/``."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
@@ -70,17 +73,21 @@ class KeptCanonical:
                     "records", attempt)
         schema = StructType([*staged.schema.fields, StructField("bucket", IntegerType())])  # there may be no file
         new = self.spark.read.schema(schema).parquet(f"{self.root}/records/attempt={attempt}")
-        touched = sorted(row["bucket"] for row in new.select("bucket").distinct().collect())
+        sizes = {row["bucket"]: row["count"] for row in new.groupBy("bucket").count().collect()}
+        touched = sorted(sizes)
         if touched:
             holding = [row["attempt"] for row in finished if set(row["buckets"]) & set(touched)]
-            keys = new.select("linkedin_id").distinct()
-            rows = self._merged(self._read("records", [*holding, attempt]).filter(F.col("bucket").isin(touched))
-                                .join(keys, "linkedin_id", "left_semi"), as_of)
-            rows = rows.withColumn("bucket", _bucket("linkedin_id", buckets))
-            if holding:
-                others = self.table(finished).filter(F.col("bucket").isin(touched)).join(keys, "linkedin_id", "left_anti")
-                rows = rows.unionByName(others)
-            self._write(rows, "rows", attempt)
+            records = new.withColumns({"first": ts_literal(as_of), "last": ts_literal(as_of), "runs": F.lit(1).cast("bigint")})
+            if holding:  # found once and stored, as the merge reads them in several branches
+                known = self._read("records", [*holding, attempt]).filter(F.col("bucket").isin(touched)).drop("attempt")
+                touches = known.join(new.select("linkedin_id").distinct(), "linkedin_id", "left_semi").groupBy("linkedin_id").agg(
+                    F.min("run").alias("first"), F.max("run").alias("last"), F.count_distinct("run").alias("runs"))
+                if sum(sizes.values()) <= SENT_PEOPLE:
+                    touches = F.broadcast(touches)
+                self._write(known.join(touches, "linkedin_id"), "touched", attempt, bucketed=False)
+                records = self._read("touched", [attempt])
+            rows = self._merged(records, as_of)
+            self._write(rows.withColumn("bucket", _bucket("linkedin_id", buckets)), "rows", attempt)
         entry = self.spark.range(1).select(
             ts_literal(as_of).alias("run"), F.lit(attempt).alias("attempt"),
             F.lit(touched).cast("array<int>").alias("buckets"), F.lit(buckets).cast("int").alias("bucket_count"))
@@ -89,31 +96,33 @@ class KeptCanonical:
 
     @staticmethod
     def _merged(records: DataFrame, as_of: datetime) -> DataFrame:
-        """Canonical rows of the records' people, with the times and number of the runs that touched them."""
-        touches = records.groupBy(F.col("linkedin_id").alias("touched")).agg(
-            F.min("run").alias("first"), F.max("run").alias("last"), F.count_distinct("run").alias("runs"))
+        """Canonical rows of the records, which name the first, the last and the number of runs that touched their person."""
         staged = records.drop("run", "bucket", "attempt")
-        rows = resolve_matched(match_sources(staged.filter(F.col("source_system") == people.SOURCE_1),
-                                             staged.filter(F.col("source_system") == people.SOURCE_2)), as_of)
+        matched = match_sources(staged.filter(F.col("source_system") == people.SOURCE_1),
+                                staged.filter(F.col("source_system") == people.SOURCE_2))
+        times = {c: F.coalesce(f"s1_{c}", f"s2_{c}") for c in ("first", "last", "runs")}
+        rows = resolve_matched(matched, as_of, [time.alias(c) for c, time in times.items()])
         provenance = (F.col("provenance").withField("first_seen_at", F.col("first"))
                       .withField("last_merged_at", F.col("last")).withField("record_version", F.col("runs")))
-        return rows.join(touches, F.col("linkedin_id") == F.col("touched")).withColumn("provenance", provenance).select(
-            rows.columns)
+        return rows.withColumn("provenance", provenance).drop(*times)
 
-    def table(self, runs: list | None = None) -> DataFrame:
+    def table(self) -> DataFrame:
         """The canonical rows as of the last finished run, with their ``bucket``."""
-        newest = {bucket: row["attempt"] for row in (self.runs() if runs is None else runs) for bucket in row["buckets"]}
-        if not newest:
+        attempts = [row["attempt"] for row in self.runs() if row["buckets"]]
+        if not attempts:
             raise FileNotFoundError(f"no finished run under {self.root}")
-        return self.spark.read.option("basePath", f"{self.root}/rows").parquet(
-            *[f"{self.root}/rows/attempt={attempt}/bucket={bucket}" for bucket, attempt in sorted(newest.items())]
-        ).drop("attempt")
+        order = F.create_map(*[F.lit(x) for pair in zip(attempts, range(len(attempts)), strict=True) for x in pair])
+        rows = self._read("rows", attempts).withColumn("version", order[F.col("attempt")]).drop("attempt")
+        newest = rows.groupBy(F.col("linkedin_id").alias("person")).agg(F.max("version").alias("newest"))
+        return rows.join(newest, (F.col("linkedin_id") == F.col("person")) & (F.col("version") == F.col("newest"))).drop(
+            "version", "person", "newest")
 
     def view_sql(self) -> str:
         """A query that gives the rows of the last finished run whenever it is read, for a view in the catalog."""
-        return (f"SELECT r.* EXCEPT (attempt, bucket) FROM parquet.`{self.root}/rows` r JOIN "
-                f"(SELECT number, max_by(attempt, run) AS newest FROM (SELECT explode(buckets) AS number, attempt, run "
-                f"FROM parquet.`{self.root}/log`) GROUP BY number) ON bucket = number AND attempt = newest")
+        return (f"WITH stored AS (SELECT r.*, l.run FROM parquet.`{self.root}/rows` r JOIN parquet.`{self.root}/log` l "
+                f"ON r.attempt = l.attempt) SELECT s.* EXCEPT (attempt, bucket, run) FROM stored s JOIN "
+                f"(SELECT linkedin_id AS person, max(run) AS newest FROM stored GROUP BY linkedin_id) "
+                f"ON s.linkedin_id = person AND s.run = newest")
 
 
 def _bucket(key: str, buckets: int) -> Column:

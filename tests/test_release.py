@@ -59,6 +59,24 @@ def test_only_touched_buckets_get_new_files(spark, scratch_folder):
     assert set(kept.table().inputFiles()) == set(after.inputFiles())
 
 
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_refreshes_write_touched_people_only(spark, scratch_folder, monkeypatch, sent):
+    monkeypatch.setattr("mergeloom.sources.kept.SENT_PEOPLE", sent)
+    kept = KeptCanonical(spark, f"{scratch_folder}/kept", buckets=2)
+    # made-up people, twenty to a bucket or so
+    files = files_df(spark, [[{"linkedin_id": f"p{i}", "name": "Old"} for i in range(40)], [{"linkedin_id": "p7", "name": "New"}],
+                             [{"linkedin_id": "p7", "name": "Newer"}, {"linkedin_id": "p8", "name": "Newer"}]])
+    for i in range(3):
+        assert kept.refresh(datetime(2025, 1 + i, 1, tzinfo=timezone.utc), files.filter(f"file_name <= 'scrape/test-00{i}.json'"))
+    stored = spark.read.parquet(f"{scratch_folder}/kept/rows")
+    assert {r["attempt"]: r["count"] for r in stored.groupBy("attempt").count().collect()} == dict(
+        zip((run["attempt"] for run in kept.runs()), (40, 2, 5), strict=True))
+    expected = sorted([("p7", "New", 3), ("p7", "Newer", 3), ("p7", "Old", 3), ("p8", "Newer", 2), ("p8", "Old", 2),
+                       *((f"p{i}", "Old", 1) for i in range(40) if i not in (7, 8))])
+    for rows in (kept.table(), spark.sql(kept.view_sql())):
+        assert sorted((r.linkedin_id, r.identity.full_name, r.provenance.record_version) for r in rows.collect()) == expected
+
+
 def test_names_are_replaced_in_one_step_and_kept_after_a_failure(spark, scratch_folder):
     paths = [f"{scratch_folder}/v{i}" for i in range(3)]
     spark.range(5).write.parquet(paths[0])
