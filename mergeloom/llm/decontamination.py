@@ -321,14 +321,15 @@ def _document_frequencies(texts_by_number: DataFrame, n_words: int) -> np.ndarra
     return result
 
 
-def _passages(numbered: list[np.ndarray]) -> np.ndarray:
-    """The texts cut into rows of ``PASSAGE`` words; those with fewer than two benchmark words are left out."""
+def _passages(numbered: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts cut into rows of ``PASSAGE`` words: those with several benchmark words, and the words that are a row's only one."""
     starts = np.cumsum([0, *(-(-len(words) // PASSAGE) * PASSAGE for words in numbered)])
     line = np.zeros(int(starts[-1]), np.int64)
     for start, words in zip(starts.tolist(), numbered, strict=False):
         line[start:start + len(words)] = words
     rows = line.reshape(-1, PASSAGE)
-    return rows[np.count_nonzero(rows, axis=1) > 1]
+    filled = np.count_nonzero(rows, axis=1)
+    return rows[filled > 1], rows[filled == 1].max(axis=1)
 
 
 def _product(passages: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -357,9 +358,10 @@ def _latent_space(texts_by_number: DataFrame, items: list[Item], weights: np.nda
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
             total = np.zeros(basis.shape)
             for numbered in _word_numbers(batches):
-                passages = _passages(numbered)
+                passages, single = _passages(numbered)
                 total += _product(passages, weights, basis)
-                total[0] += len(passages)  # the row of all other words, which weigh nothing
+                total += np.bincount(single, minlength=len(weights))[:, None] * basis  # a single word has length one
+                total[0] += len(passages) + len(single)  # the row of all other words, which weigh nothing
             filled = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(total[filled, k]) for k in range(size))],
                                              ["word", *(f"d{k}" for k in range(size))])

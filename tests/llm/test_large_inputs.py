@@ -94,3 +94,24 @@ def test_the_latent_space_is_fitted_on_every_document(spark):
     for _ in range(decontamination.ITERATIONS):
         basis = both @ np.linalg.qr(basis)[0]
     assert np.allclose(index.space, np.linalg.qr(basis)[0] * index.weights[:, None], atol=1e-4)
+
+
+def test_passages_with_one_benchmark_word_count_in_the_latent_space(spark):
+    # made-up texts of made-up words, of which most hold one benchmark word
+    texts = [f"other w{i * i % 60} words" for i in range(3_000)] + [f"w{i % 60} w{i * 7 % 60}" for i in range(1, 60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = [(i, " ".join(f"w{k}" for k in range(i * 20, i * 20 + 20))) for i in range(3)]
+    index = next(decontamination.build_indexes(docs, spark.createDataFrame(items, "item_id bigint, text string")))
+
+    def squared(passages):
+        rows = np.zeros((len(passages), len(index.weights)))
+        for row, words in zip(rows, passages, strict=True):
+            np.add.at(row, words, index.weights[words] / np.linalg.norm(index.weights[words].astype(float)))
+        return rows.T @ rows
+
+    of_texts = squared([[index.numbers[w.encode()] for w in t.split() if w.encode() in index.numbers] for t in texts])
+    both = of_texts + squared([item.words for item in index.items]) * len(texts) / len(items)
+    basis = np.random.default_rng(0).standard_normal(index.space.shape)
+    for _ in range(decontamination.ITERATIONS):
+        basis = both @ np.linalg.qr(basis)[0]
+    assert np.allclose(index.space, np.linalg.qr(basis)[0] * index.weights[:, None], atol=1e-4)
