@@ -6,8 +6,11 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mergeloom.llm import decontamination, language_model, secret_scan
 from mergeloom.llm.common import find_package
 
@@ -115,3 +118,20 @@ def test_passages_with_one_benchmark_word_count_in_the_latent_space(spark):
     for _ in range(decontamination.ITERATIONS):
         basis = both @ np.linalg.qr(basis)[0]
     assert np.allclose(index.space, np.linalg.qr(basis)[0] * index.weights[:, None], atol=1e-4)
+
+
+def test_workers_get_texts_in_batches_of_bounded_size(spark):
+    docs = spark.range(0, 3_000, 1, 1).select(F.repeat(F.lit("word "), 1_000).alias("text"))
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    corpus_pipeline.prepare_workers(spark)
+    try:
+        sizes = [row.size for row in docs.mapInArrow(measure, "size bigint").collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert max(sizes) < 1.1 * corpus_pipeline.BATCH_BYTES and sum(sizes) > 15_000_000
